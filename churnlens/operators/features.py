@@ -185,11 +185,11 @@ def derived_features(snapshot: DataFrame, paid_channels: tuple[str, ...] = PAID_
 
 
 def feature_matrix(df: DataFrame, numeric: tuple[str, ...] = NUMERIC_FEATURES,
-                   label: str | None = "churn_label") -> DataFrame:
+                   label: str | None = "churn_label", extra: tuple[str, ...] = ()) -> DataFrame:
     """Model-ready copy: ``features`` holds the numeric features in model order
     with NULL as 0 (this copy only), ``gender`` stays categorical."""
     arr = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric])
     cols = ["user_id", arr.alias("features"), F.coalesce(F.col("gender"), F.lit("Unknown")).alias("gender")]
     if label:
         cols.append(F.col(label).cast("int").alias(label))
-    return df.select(*cols)
+    return df.select(*cols, *extra)

@@ -105,15 +105,32 @@ def attach_labels(fs: DataFrame, labels: DataFrame) -> DataFrame:
     return fs.join(labels.select("user_id", "churn_label", "last_active"), "user_id", "inner")
 
 
+def assert_unique(df: DataFrame, key: str = "user_id",
+                  message: str = "lookup join multiplied rows of user") -> DataFrame:
+    """Fail the job if any ``key`` occurs twice, checked inside the plan.
+
+    The count runs as a window over ``key``; after joins on ``key`` the rows are
+    already partitioned and sorted by it, so the check adds no shuffle and no
+    extra job. The key column carries the check, so it cannot be pruned."""
+    n = F.count(F.lit(1)).over(Window.partitionBy(key))
+    guarded = F.when(n > 1, F.raise_error(F.concat(F.lit(message + " "), F.col(key).cast("string"))))
+    return df.withColumn(key, guarded.otherwise(F.col(key)).cast(df.schema[key].dataType))
+
+
 def enrich_users(base: DataFrame, pltv: DataFrame, segs: DataFrame, acq: DataFrame,
-                 check: bool = True) -> DataFrame:
-    """Left joins of the three reduced lookups; guarded against fan-out."""
+                 check: str | None = "plan") -> DataFrame:
+    """Left joins of the three reduced lookups, guarded against fan-out.
+
+    ``check="plan"`` asserts one row per user inside the joined plan (the base
+    has one row per user, so this is exactly "the row count is unchanged");
+    ``check="eager"`` runs ``check_no_fanout`` first as a separate job."""
     lookups = {"pltv": pltv, "segment": segs, "acquisition": acq}
-    if check:
+    if check == "eager":
         check_no_fanout(base, lookups)
-    return (base.join(pltv, "user_id", "left")
-            .join(segs, "user_id", "left")
-            .join(acq, "user_id", "left"))
+    out = (base.join(pltv, "user_id", "left")
+           .join(segs, "user_id", "left")
+           .join(acq, "user_id", "left"))
+    return assert_unique(out) if check == "plan" else out
 
 
 SNAPSHOT_COLUMNS = ("user_id", "age", "gender", "churn_label", "last_active",
@@ -121,7 +138,7 @@ SNAPSHOT_COLUMNS = ("user_id", "age", "gender", "churn_label", "last_active",
 
 
 def user_snapshot(fs: DataFrame, labels: DataFrame, pltv_raw: DataFrame,
-                  segs_raw: DataFrame, acq_raw: DataFrame, check: bool = True,
+                  segs_raw: DataFrame, acq_raw: DataFrame, check: str | None = "plan",
                   keep_features: bool = True) -> DataFrame:
     """Labelled users with their features and the three reduced lookups.
 

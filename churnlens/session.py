@@ -19,6 +19,7 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
         builder = builder.master(master)
     builder = (
         builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -67,8 +68,41 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
-def materialize(df, eager: bool = True):
-    """Cut the lineage of ``df`` by writing it to the shared checkpoint folder,
-    so a lost executor does not force recomputing everything before it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def materialize(df, purpose: str = "stage"):
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared
+    folder and reading it back.
+
+    The write is one job (``checkpoint`` would compute the frame twice unless
+    cached); later readers get column pruning and filter pushdown; a lost
+    executor does not force recomputing everything before it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor
+    (needed by the Arrow-batch tasks), once per application.
+
+    The package is zipped on the driver and handed to ``addPyFile``, which
+    serves it to executors; nothing needs to be installed on them."""
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zip_path = tempfile.mkstemp(prefix="churnlens-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(app)

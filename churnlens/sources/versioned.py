@@ -1,0 +1,80 @@
+"""A keyed table kept as numbered Parquet versions.
+
+Each commit writes a complete new version ``<root>/version=<n>/`` and readers
+take the highest version whose write finished (it has a ``_SUCCESS`` marker).
+A version is written in one Spark job from the previous version and the new
+rows, so a failed or repeated commit never leaves a half-merged table, and
+re-running a commit with the same number and input rewrites the same content.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"^version=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        m = _VERSION.match(st.getPath().getName())
+        if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    v = committed_versions(spark, root)
+    return v[-1] if v else None
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    v = latest_version(spark, root)
+    if v is None:
+        if schema is None:
+            return None
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root.rstrip('/')}/version={v}")
+
+
+def commit(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as version ``version`` (replacing an unfinished or repeated
+    write of the same version)."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
+
+
+def upsert(spark: SparkSession, root: str, updates: DataFrame, key: list[str],
+           version: int | None = None) -> int:
+    """Commit ``updates`` over the latest version: rows of ``updates`` replace
+    stored rows with the same ``key``; other stored rows are kept."""
+    current = [v for v in committed_versions(spark, root) if version is None or v < version]
+    nxt = version if version is not None else (current[-1] + 1 if current else 0)
+    if current:
+        old = spark.read.parquet(f"{root.rstrip('/')}/version={current[-1]}").alias("_old")
+        new_keys = updates.select(*key).alias("_new")
+        # Null-safe key match: a NULL key part is a value like any other here.
+        cond = None
+        for k in key:
+            c = F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}"))
+            cond = c if cond is None else cond & c
+        merged = old.join(new_keys, cond, "left_anti").unionByName(updates)
+    else:
+        merged = updates
+    commit(merged, root, nxt)
+    return nxt
+
+
+def key_is_unique(df: DataFrame, key: list[str]) -> bool:
+    return df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count() == 0
