@@ -95,18 +95,15 @@ def bucket_by_range(df: DataFrame, column: str, buckets: int = 256,
             .drop(tmp, f"{out}_d"))
 
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int],
-                     buckets: int = 512) -> dict[int, float | None]:
-    """Exact values at 0-based ascending ``ranks`` of non-NULL ``column``.
-
-    Rows are range-bucketed with a quantile sketch, bucket counts locate each
-    rank, and only the few buckets that hold a wanted rank are ranked exactly
-    (after collapsing equal values), so no task sees more than about
-    ``rows / buckets`` distinct values.
-    """
+def _bucketed_values(df: DataFrame, column: str, buckets: int):
     base = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     keyed = bucket_by_range(base, "_v", buckets, "_b")
-    counts = {r["_b"]: r["_n"] for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    counts = {r["_b"]: r["_n"] for r in
+              keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    return keyed, counts
+
+
+def _values_at(keyed: DataFrame, counts: dict[int, int], ranks: list[int]) -> dict[int, float | None]:
     order = sorted(counts)
     start, acc = {}, 0
     for b in order:
@@ -114,25 +111,24 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int],
         acc += counts[b]
     want: dict[int, tuple[int, int]] = {}
     for r in ranks:
-        if r < 0 or r >= acc:
-            continue
         for b in order:
-            if start[b] <= r < start[b] + counts[b]:
+            if 0 <= r and start[b] <= r < start[b] + counts[b]:
                 want[r] = (b, r - start[b])
                 break
+    out: dict[int, float | None] = {r: None for r in ranks}
     if not want:
-        return {r: None for r in ranks}
+        return out
     targets = sorted({b for b, _ in want.values()})
+    # Only the buckets holding a wanted rank are ranked, after collapsing ties.
     per_value = (keyed.where(F.col("_b").isin(targets)).groupBy("_b", "_v")
                  .agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_value.withColumn("_cum", F.sum("_c").over(w))
     conds = None
-    for r, (b, off) in want.items():
-        cond = ((F.col("_b") == b) & (F.col("_cum") - F.col("_c") <= off) & (F.col("_cum") > off))
+    for b, off in want.values():
+        cond = (F.col("_b") == b) & (F.col("_cum") - F.col("_c") <= off) & (F.col("_cum") > off)
         conds = cond if conds is None else conds | cond
     found = cum.where(conds).select("_b", "_v", "_c", "_cum").collect()
-    out: dict[int, float | None] = {r: None for r in ranks}
     for r, (b, off) in want.items():
         for row in found:
             if row["_b"] == b and row["_cum"] - row["_c"] <= off < row["_cum"]:
@@ -140,15 +136,29 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int],
     return out
 
 
-def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
+def order_statistics(df: DataFrame, column: str, ranks: list[int],
+                     buckets: int = 512) -> dict[int, float | None]:
+    """Exact values at 0-based ascending ``ranks`` of non-NULL ``column``.
+
+    Rows are range-bucketed with a quantile sketch, bucket counts locate each
+    rank, and only the few buckets that hold a wanted rank are ranked exactly
+    (after collapsing equal values), so no task sees more than about
+    ``rows / buckets`` distinct values."""
+    keyed, counts = _bucketed_values(df, column, buckets)
+    return _values_at(keyed, counts, ranks)
+
+
+def exact_quantile(df: DataFrame, column: str, q: float, buckets: int = 512) -> float | None:
     """Exact ``q`` quantile of non-NULL ``column``, interpolated linearly
-    between order statistics (the definition of SQL ``percentile``)."""
-    n = df.where(F.col(column).isNotNull()).count()
+    between order statistics (the definition of SQL ``percentile``). The row
+    count comes from the bucket counts, so this is three small jobs."""
+    keyed, counts = _bucketed_values(df, column, buckets)
+    n = sum(counts.values())
     if n == 0:
         return None
     pos = q * (n - 1)
     lo, hi = math.floor(pos), math.ceil(pos)
-    stats = order_statistics(df, column, sorted({lo, hi}))
+    stats = _values_at(keyed, counts, sorted({lo, hi}))
     v_lo, v_hi = stats[lo], stats[hi]
     if lo == hi:
         return v_lo

@@ -31,7 +31,10 @@ def ingest_app_events(spark: SparkSession, source: Source, table: str, quarantin
     bad = F.col("user_id").isNull() | F.col("event_timestamp").isNull()
     write_table(raw.where(bad).withColumn("reason", _reason(checks)), quarantine)
     clean = (raw.where(~bad).dropDuplicates(["event_id"])
-             .withColumn("event_date", F.col("event_timestamp").cast("date")))
+             .withColumn("event_date", F.col("event_timestamp").cast("date"))
+             # Contiguous ranges of (day, id) per task: each day is written by
+             # one or a few tasks, and a busy day is still split by event id.
+             .repartitionByRange("event_date", "event_id"))
     write_table(clean, table, partition_by=["event_date"])
     return spark.read.parquet(table).select(*raw.columns, F.col("event_date").cast("date"))
 

@@ -59,6 +59,21 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def list_tables(spark: SparkSession, source: Source) -> list[str]:
+    """Names of the tables a source holds, sorted."""
+    if isinstance(source, CatalogSource):
+        return sorted(t.name for t in spark.catalog.listTables(source.database))
+    if isinstance(source, JdbcSource):
+        q = ("SELECT table_name FROM information_schema.tables "
+             "WHERE table_schema NOT IN ('information_schema', 'pg_catalog')")
+        return sorted(r[0] for r in read_query(spark, source, q).collect())
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
+
+
 def read_raw(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The table as stored, without any schema check."""
     if isinstance(source, JdbcSource):
