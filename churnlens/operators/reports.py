@@ -166,3 +166,26 @@ def approx_percentiles(df: DataFrame, column: str = "pltv_predicted",
     return q.select(F.posexplode("_q").alias("_i", "pltv_value")).select(
         F.element_at(F.array(*[F.lit(int(p)) for p in percentiles]), F.col("_i") + 1).alias("percentile"),
         "pltv_value")
+
+
+def cohort_activity(users: DataFrame, events: DataFrame, tx: DataFrame) -> DataFrame:
+    """Active share of each monthly registration cohort in each activity month.
+
+    A user is active in a month with any event or transaction dated in it.
+    Activity is first reduced to distinct ``(user_id, month)`` pairs (a
+    partial aggregate, so a very active user costs one row per month), then
+    joined to the user directory and counted per cohort and month."""
+    ev = events.select("user_id", F.trunc(F.col("event_timestamp").cast("date"), "month").alias("m"))
+    tr = tx.select("user_id", F.trunc(F.col("date").cast("date"), "month").alias("m"))
+    active = (ev.unionByName(tr).where(F.col("user_id").isNotNull() & F.col("m").isNotNull())
+              .groupBy("user_id", "m").agg(F.count(F.lit(1)).alias("_n")).select("user_id", "m"))
+    cohorts = (users.where(F.col("registration_date").isNotNull())
+               .select("user_id", F.trunc("registration_date", "month").alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    counts = (active.join(cohorts, "user_id", "inner")
+              .groupBy("cohort_month", F.col("m").alias("activity_month"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    return (counts.join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "activity_month", "cohort_users", "active_users",
+                    F.try_divide(F.col("active_users").cast("double"),
+                                 F.col("cohort_users").cast("double")).alias("active_share")))

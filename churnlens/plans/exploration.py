@@ -131,6 +131,13 @@ def approx_daily_active_users(spark: SparkSession, source: Source) -> DataFrame:
                                              read_table(spark, source, "transactions"))
 
 
+def cohort_activity(spark: SparkSession, source: Source) -> DataFrame:
+    """Active share of each monthly registration cohort in each activity month."""
+    return reports.cohort_activity(read_table(spark, source, "users"),
+                                   read_table(spark, source, "app_events"),
+                                   read_table(spark, source, "transactions"))
+
+
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """User keys repeated in per-user lookup tables."""
     from churnlens.operators.snapshot import duplicate_key_audit as audit
@@ -315,3 +322,19 @@ def _missing_value_profile_sql() -> str:
 
 
 MISSING_VALUE_PROFILE_SQL = _missing_value_profile_sql()
+
+COHORT_ACTIVITY_SQL = """
+WITH act AS (
+  SELECT DISTINCT user_id, date_trunc('month', CAST(event_timestamp AS DATE)) AS m FROM app_events
+  WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
+  UNION
+  SELECT DISTINCT user_id, date_trunc('month', CAST("date" AS DATE)) FROM transactions
+  WHERE user_id IS NOT NULL AND "date" IS NOT NULL),
+c AS (SELECT user_id, date_trunc('month', registration_date) AS cohort_month FROM users
+      WHERE registration_date IS NOT NULL),
+s AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT CAST(c.cohort_month AS DATE) AS cohort_month, CAST(act.m AS DATE) AS activity_month, s.cohort_users,
+       count(*) AS active_users, count(*) / s.cohort_users AS active_share
+FROM act JOIN c USING (user_id) JOIN s USING (cohort_month)
+GROUP BY c.cohort_month, act.m, s.cohort_users
+"""
