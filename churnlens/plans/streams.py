@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.session import scratch_path
-from churnlens.sources import ingest, versioned
+from churnlens.sources import bucketed, ingest
 from churnlens.streaming import activity
 
 
@@ -21,7 +21,7 @@ def stream_last_activity(spark: SparkSession, source: str, table: str | None = N
         activity.stream_path(source, "transactions"), table,
         checkpoint or f"{root}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return versioned.read_latest(spark, table, activity.LAST_ACTIVITY_SCHEMA)
+    return bucketed.read(spark, table, activity.LAST_ACTIVITY_SCHEMA)
 
 
 def stream_daily_event_counts(spark: SparkSession, source: str, table: str | None = None,
@@ -34,7 +34,7 @@ def stream_daily_event_counts(spark: SparkSession, source: str, table: str | Non
         spark, activity.stream_path(source, "app_events"), table,
         checkpoint or f"{root}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return versioned.read_latest(spark, table, activity.DAILY_COUNTS_SCHEMA)
+    return bucketed.read(spark, table, activity.DAILY_COUNTS_SCHEMA)
 
 
 def ingest_app_events(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -1,0 +1,66 @@
+"""A keyed table stored in hash buckets, upserted one bucket set at a time.
+
+Rows live under ``<root>/_bucket=<b>/`` with ``b = pmod(xxhash64(key), n)``.
+An upsert merges the new rows with the stored rows of the buckets they touch
+only, stages the merged buckets in a fresh folder, and replaces just those
+buckets with a dynamic partition overwrite. A micro-batch therefore costs the
+size of the buckets it touches, not of the whole table, and replaying it
+gives the same buckets again.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, root: str) -> bool:
+    """True once a bucket has been committed (buckets appear only when the
+    write job that produced them commits)."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return False
+    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(p))
+
+
+def read(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema) if schema else None
+    return spark.read.parquet(root).drop(BUCKET)
+
+
+def upsert(spark: SparkSession, root: str, updates: DataFrame, key: list[str],
+           buckets: int = 64) -> None:
+    """Rows of ``updates`` replace stored rows with the same ``key`` (NULL key
+    parts match NULL); stored rows of untouched buckets are not read."""
+    root = root.rstrip("/")
+    upd = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
+    touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    if exists(spark, root):
+        old = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).alias("_old")
+        new_keys = upd.select(*key).alias("_new")
+        cond = None
+        for k in key:
+            c = F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}"))
+            cond = c if cond is None else cond & c
+        merged = old.join(new_keys, cond, "left_anti").unionByName(upd.select(*old.columns))
+    else:
+        merged = upd
+    staging = f"{root}_staging-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
+    sp, fs = _fs(spark, staging)
+    fs.delete(sp, True)

@@ -2,8 +2,9 @@
 
 Both read the logs as unbounded file streams with declared schemas and keep
 their progress and state in a checkpoint folder, so a stopped query resumes
-where it left off without losing or repeating input. Results are upserted,
-one micro-batch per committed table version, into keyed Parquet tables.
+where it left off without losing or repeating input. Each micro-batch upserts
+its changed keys into a hash-bucketed Parquet table, rewriting only the
+buckets it touches; a replayed batch rewrites the same buckets.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.sources import versioned
+from churnlens.sources import bucketed
 from churnlens.sources.schemas import declared_schema
 
 
@@ -56,7 +57,7 @@ def start_last_activity(spark: SparkSession, events_path: str, tx_path: str, tab
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("last_active", F.greatest("last_evt", "last_tx")) \
             .select("user_id", "last_evt", "last_tx", "last_active")
-        versioned.upsert(batch.sparkSession, table, rows, ["user_id"], version=batch_id)
+        bucketed.upsert(batch.sparkSession, table, rows, ["user_id"])
 
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert))
@@ -100,8 +101,8 @@ def start_daily_event_counts(spark: SparkSession, events_path: str, table: str,
         read_log_stream(spark, events_path, "app_events", max_files_per_trigger), dedup_delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        versioned.upsert(batch.sparkSession, table, batch.select("event_date", "event_type", "events"),
-                         ["event_date", "event_type"], version=batch_id)
+        bucketed.upsert(batch.sparkSession, table, batch.select("event_date", "event_type", "events"),
+                        ["event_date", "event_type"])
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import labels
-from churnlens.sources import versioned
+from churnlens.sources import bucketed, versioned
 from churnlens.streaming import activity
 from tests.conftest import same_rows, rows_of, scale_dir
 
@@ -43,7 +43,7 @@ def test_last_activity_stream_with_restart(spark, source):
     # Restart from the checkpoint and finish.
     q = activity.start_last_activity(spark, ev_path, tx_path, table, ck, max_files_per_trigger=2)
     q.awaitTermination()
-    got = versioned.read_latest(spark, table)
+    got = bucketed.read(spark, table)
     ev = spark.read.parquet(f"{source}/app_events.parquet")
     tr = spark.read.parquet(f"{source}/transactions.parquet")
     want = labels.last_activity(ev, tr)
@@ -57,7 +57,7 @@ def test_daily_event_counts_count_each_event_once(spark, source):
     q = activity.start_daily_event_counts(spark, activity.stream_path(events, "app_events"),
                                           f"{work}/table", f"{work}/ck", max_files_per_trigger=1)
     q.awaitTermination()
-    got = versioned.read_latest(spark, f"{work}/table")
+    got = bucketed.read(spark, f"{work}/table")
     ev = spark.read.parquet(f"{source}/app_events.parquet").where("event_timestamp is not null")
     want = ev.groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "event_type") \
         .agg(F.count_distinct("event_id").alias("events"))
@@ -74,3 +74,17 @@ def test_upsert_null_key_parts(spark):
     versioned.upsert(spark, root, spark.createDataFrame([(d, None, 5)], schema), ["k1", "k2"])
     got = sorted((r.k2 or "", r.v) for r in versioned.read_latest(spark, root).collect())
     assert got == [("", 5), ("a", 1)]
+
+
+def test_bucketed_upsert_touches_only_changed_buckets(spark):
+    import datetime as dt
+    root = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
+    schema = "k1 date, k2 string, v bigint"
+    d = dt.date(2026, 1, 1)
+    bucketed.upsert(spark, root, spark.createDataFrame([(d, None, 1), (d, "a", 1), (d, "b", 2)], schema),
+                    ["k1", "k2"], buckets=8)
+    bucketed.upsert(spark, root, spark.createDataFrame([(d, None, 5)], schema), ["k1", "k2"], buckets=8)
+    bucketed.upsert(spark, root, spark.createDataFrame([(d, None, 5)], schema), ["k1", "k2"], buckets=8)
+    got = sorted((r.k2 or "", r.v) for r in bucketed.read(spark, root).collect())
+    assert got == [("", 5), ("a", 1), ("b", 2)]
+    assert not [n for n in os.listdir(os.path.dirname(root)) if "staging" in n]
