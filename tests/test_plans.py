@@ -42,3 +42,17 @@ def test_windows_are_partitioned(spark, folder):
     plan = plan_of(churn_data.user_snapshot(spark, folder))
     for m in re.finditer(r"Window \[.*?\], \[(.*?)\]", plan):
         assert m.group(1).strip(), "a window without partition keys"
+
+
+def test_fanout_guard_adds_no_shuffle_or_sort(spark, folder):
+    # With sort-merge joins, as for tables too large to broadcast.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        guarded = plan_of(churn_data.snapshot_frame(spark, folder, check="plan"))
+        plain = plan_of(churn_data.snapshot_frame(spark, folder, check=None))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert guarded.count("Window [") == 1
+    assert guarded.count("Exchange hashpartitioning") == plain.count("Exchange hashpartitioning")
+    assert guarded.count("Sort [") == plain.count("Sort [")
