@@ -54,8 +54,15 @@ def test_last_activity_stream_with_restart(spark, source):
 def test_daily_event_counts_count_each_event_once(spark, source):
     events = landing(spark, source, "app_events", 4, 3)
     work = tempfile.mkdtemp(prefix="stream-daily-")
-    q = activity.start_daily_event_counts(spark, activity.stream_path(events, "app_events"),
-                                          f"{work}/table", f"{work}/ck", max_files_per_trigger=1)
+    path = activity.stream_path(events, "app_events")
+    # Stop after the first micro-batch, then resume from the checkpoint.
+    q = activity.start_daily_event_counts(spark, path, f"{work}/table", f"{work}/ck",
+                                          max_files_per_trigger=1, available_now=False)
+    while q.lastProgress is None:
+        q.awaitTermination(0.5)
+    q.stop()
+    q = activity.start_daily_event_counts(spark, path, f"{work}/table", f"{work}/ck",
+                                          max_files_per_trigger=1)
     q.awaitTermination()
     got = bucketed.read(spark, f"{work}/table")
     ev = spark.read.parquet(f"{source}/app_events.parquet").where("event_timestamp is not null")
