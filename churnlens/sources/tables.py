@@ -99,11 +99,10 @@ def read_query(spark: SparkSession, source: Source, sql: str) -> DataFrame:
     if isinstance(source, JdbcSource):
         return (spark.read.format("jdbc").option("url", source.url)
                 .option("query", sql).options(**source.properties).load())
+    present = set(list_tables(spark, source))
     for name in SOURCE_TABLES:
-        try:
+        if name in present:
             read_raw(spark, source, name).createOrReplaceTempView(name)
-        except Exception:
-            continue
     return spark.sql(sql)
 
 

@@ -37,3 +37,12 @@ def test_single_csv_round_trip(spark):
 
 def test_missing_result_is_none(spark):
     assert read_result_csv(spark, os.path.join(tempfile.mkdtemp(), "absent.csv"), SCHEMA) is None
+
+
+def test_read_query_runs_sql_over_the_source(spark):
+    from churnlens.sources.tables import list_tables, read_query
+    from tests.conftest import scale_dir
+    folder = scale_dir("sf0.001")
+    assert "app_events" in list_tables(spark, folder)
+    n = read_query(spark, folder, "SELECT count(*) AS n FROM users").first().n
+    assert n == spark.read.parquet(f"{folder}/users.parquet").count()
