@@ -18,7 +18,7 @@ from churnlens.session import materialize
 
 MASKS = ((0, 1, 3, 5), (0, 2, 4, 5))
 SPAN = 6
-STRIDE = 3
+STRIDE = 2
 BROADCAST_ROWS = 1 << 20
 
 
@@ -49,8 +49,8 @@ def item_seeds(items: DataFrame) -> DataFrame:
 
 
 def document_seeds(texts: DataFrame) -> DataFrame:
-    """``doc_id, place, seed`` for every third window of ``words`` under both masks.
-    Items have all windows, so wherever an item lies, every third one is met."""
+    """``doc_id, place, seed`` for every second window of ``words`` under both masks.
+    Items have all windows, so wherever an item lies, every second one is met."""
     both = F.transform(F.sequence(F.lit(0), windows(), F.lit(STRIDE)), lambda at: F.array(masked(0, at), masked(1, at)))
     return (texts.select("doc_id", F.posexplode(F.flatten(F.when(windows() >= 0, both))).alias("at", "seed"))
             .select("doc_id", (F.floor(F.col("at") / 2) * STRIDE).cast("int").alias("place"), "seed"))

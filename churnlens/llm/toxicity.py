@@ -106,16 +106,18 @@ def fit(texts: list[bytes], labels: np.ndarray, toxic_share: float | None = None
     if positive in (0, len(labels)):
         return SubwordClassifier(weights, prior)
     bags = [bag_of(t) for t in texts]
-    sizes = np.array([len(ids) for ids, _ in bags])
-    ids, part = np.concatenate([b[0] for b in bags]), np.concatenate([b[1] for b in bags])
-    rows = np.repeat(np.arange(len(bags)), sizes)
-    seen = np.bincount(ids, minlength=1 << BITS)
-    toxic = np.bincount(ids, weights=labels[rows], minlength=1 << BITS)
+    seen, toxic = np.zeros(1 << BITS, dtype=np.int32), np.zeros(1 << BITS, dtype=np.int32)
+    for (ids, _), label in zip(bags, labels):
+        seen[ids] += 1
+        toxic[ids] += label
     used = np.flatnonzero((seen >= min_documents) & (seen <= max(min_documents, len(bags) // 2)))
-    place = np.full(1 << BITS, -1, dtype=np.int64)
+    place = np.full(1 << BITS, -1, dtype=np.int32)
     place[used] = np.arange(len(used))
-    kept = place[ids] >= 0
-    ids, part, rows = place[ids[kept]], part[kept], rows[kept]
+    for i, (ids, part) in enumerate(bags):
+        kept = place[ids] >= 0
+        bags[i] = place[ids[kept]], part[kept]
+    rows = np.repeat(np.arange(len(bags), dtype=np.int32), [len(ids) for ids, _ in bags])
+    ids, part = np.concatenate([b[0] for b in bags]), np.concatenate([b[1] for b in bags])
     begins = np.searchsorted(rows, np.arange(len(bags) + 1))
 
     rng = np.random.default_rng(seed)
@@ -151,7 +153,7 @@ def fit(texts: list[bytes], labels: np.ndarray, toxic_share: float | None = None
     return SubwordClassifier(weights, float(bias[1] - bias[0] + prior - np.log(share / (1 - share))))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 2000) -> SubwordClassifier:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 1600) -> SubwordClassifier:
     """Fit on at most ``rows`` labelled documents of each class."""
     return fit(*labelled_sample(docs, labels, label, rows))
 
