@@ -50,13 +50,11 @@ def risk_value_sample(segmented: DataFrame, users: DataFrame, churn_threshold: f
                     F.lit(float(churn_threshold)).alias("churn_threshold"), "pltv_cut"))
 
 
-def churn_histogram(segmented: DataFrame, bins: int = 60, segment: str = "segment_live",
-                    sample: int | None = None, seed: int = 42) -> DataFrame:
+def churn_histogram(segmented: DataFrame, bins: int = 60, segment: str = "segment_live") -> DataFrame:
     """Users per segment and equal-width probability bin on [0, 1]; the last bin
     is closed, so a probability of 1 falls in bin ``bins``."""
-    src = sample_n(segmented, sample, seed) if sample else segmented
     b = (F.least(F.floor(F.col("churn_prob") * F.lit(bins)), F.lit(bins - 1)) + 1).cast("int")
-    return (src.where(F.col("churn_prob").isNotNull()).select(segment, b.alias("bin"))
+    return (segmented.where(F.col("churn_prob").isNotNull()).select(segment, b.alias("bin"))
             .groupBy(segment, "bin").agg(F.count(F.lit(1)).alias("users"))
             .withColumn("bin_lo", (F.col("bin") - 1) / F.lit(float(bins)))
             .select(segment, "bin", "bin_lo", "users"))
@@ -95,7 +93,7 @@ def age_histogram(demographics: DataFrame, bins: int = 30) -> DataFrame:
                               F.max("age").cast("double").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("age") - F.col("lo")) / w) + 1, F.lit(bins))).cast("int")
+        F.least(F.floor((F.col("age") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins))).cast("int")
     counts = (demographics.where(F.col("age").isNotNull()).crossJoin(F.broadcast(bounds))
               .select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("users")))
     spark = demographics.sparkSession

@@ -233,20 +233,14 @@ PRODUCT_ACTIVATIONS_SQL = _value_counts_sql("products", "product_type")
 TOP_EVENT_TYPES_SQL = _value_counts_sql("app_events", "event_type", 15)
 
 CHURN_HORIZON_ESTIMATE_SQL = """
-WITH le AS (SELECT user_id, max(event_timestamp) AS t FROM app_events GROUP BY user_id),
-     lt AS (SELECT user_id, max("date") AS t FROM transactions GROUP BY user_id),
-     combined AS (
-       SELECT CASE WHEN le.t IS NULL THEN lt.t WHEN lt.t IS NULL THEN le.t
-                   ELSE greatest(le.t, lt.t) END AS last_any
-       FROM le FULL OUTER JOIN lt ON le.user_id = lt.user_id),
-     ref AS (SELECT max(last_any) AS reference_time FROM combined)
 SELECT count(*) AS total,
-       CAST(sum(CASE WHEN last_any < reference_time - INTERVAL 30 DAY THEN 1 ELSE 0 END) AS BIGINT)
-         AS churned_30d,
-       CAST(sum(CASE WHEN last_any < reference_time - INTERVAL 14 DAY THEN 1 ELSE 0 END) AS BIGINT)
-         AS churned_14d,
-       max(reference_time) AS reference_time
-FROM combined, ref
+       count(*) FILTER (WHERE seen < newest - INTERVAL 30 DAY) AS churned_30d,
+       count(*) FILTER (WHERE seen < newest - INTERVAL 14 DAY) AS churned_14d,
+       max(newest) AS reference_time
+FROM (SELECT max(moment) AS seen, max(max(moment)) OVER () AS newest
+      FROM (SELECT user_id, event_timestamp AS moment FROM app_events
+            UNION ALL SELECT user_id, "date" FROM transactions)
+      GROUP BY user_id)
 """
 
 TRANSACTIONS_BY_CATEGORY_SQL = """
@@ -262,7 +256,7 @@ AGE_HISTOGRAM_SQL = """
 WITH d AS (SELECT age FROM users WHERE age BETWEEN 14 AND 75),
      b AS (SELECT CAST(min(age) AS DOUBLE) AS lo, CAST(max(age) AS DOUBLE) AS hi FROM d),
      c AS (SELECT CASE WHEN hi = lo THEN 1
-                       ELSE CAST(least(floor((age - lo) / ((hi - lo) / 30.0)) + 1, 30) AS INTEGER)
+                       ELSE CAST(least(floor((age - lo) * 30 / (hi - lo)) + 1, 30) AS INTEGER)
                   END AS bin, count(*) AS users
            FROM d, b GROUP BY 1),
      g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31))

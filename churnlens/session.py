@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             root = current
         else:
+            if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="churnlens-")
             spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -59,15 +61,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/churnlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df, purpose: str = "stage"):
     """Cut the lineage of ``df`` by writing it as a Parquet table in the shared
     folder and reading it back.

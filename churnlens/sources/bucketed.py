@@ -1,15 +1,17 @@
-"""A keyed table stored in hash buckets, upserted one bucket set at a time.
-
-Rows live under ``<root>/_bucket=<b>/`` with ``b = pmod(xxhash64(key), n)``.
-An upsert merges the new rows with the stored rows of the buckets they touch
-only, stages the merged buckets in a fresh folder, and replaces just those
-buckets with a dynamic partition overwrite. A micro-batch therefore costs the
-size of the buckets it touches, not of the whole table, and replaying it
-gives the same buckets again.
+"""A keyed table stored in hash buckets, upserted one set of buckets at a time.
+
+A row's bucket is ``pmod(xxhash64(key), n)``. An upsert merges the new rows with the
+stored rows of the buckets they touch, writes these buckets to a folder of their own,
+and then commits: a manifest, renamed into place in one step, names the folder that
+holds each bucket now. Until that rename readers see the table as it was. If a run dies
+before it, nothing is lost and the replayed batch is merged anew; after it, a replay
+gives the same rows. Folders that no manifest names any more stay until the table's
+owner removes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +26,43 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def manifest(spark: SparkSession, root: str) -> tuple[int, dict[int, str]]:
+    """Number of the last commit (0 for none) and the folder of each bucket."""
+    folder, fs = _fs(spark, f"{root.rstrip('/')}/manifests")
+    if not fs.exists(folder):
+        return 0, {}
+    numbers = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
+    if not numbers:
+        return 0, {}
+    line = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/manifests/{max(numbers)}").head()[0]
+    return max(numbers), {int(k): v for k, v in json.loads(line).items()}
+
+
+def commit(spark: SparkSession, root: str, number: int, folders: dict[int, str]) -> None:
+    """Make ``folders`` the table's state by one rename."""
+    root = root.rstrip("/")
+    draft, fs = _fs(spark, f"{root}/manifests/draft-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(draft)
+    stream.write(bytearray(json.dumps(folders).encode()))
+    stream.close()
+    final, _ = _fs(spark, f"{root}/manifests/{number}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer committed version {number} of {root}")
+
+
 def exists(spark: SparkSession, root: str) -> bool:
-    """True once a bucket has been committed (buckets appear only when the
-    write job that produced them commits)."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return False
-    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(p))
+    return manifest(spark, root)[0] > 0
+
+
+def _stored(spark: SparkSession, root: str, folders: dict[int, str]) -> DataFrame:
+    return spark.read.parquet(*(f"{root.rstrip('/')}/{folder}/{BUCKET}={b}" for b, folder in sorted(folders.items())))
 
 
 def read(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    if not exists(spark, root):
+    _, folders = manifest(spark, root)
+    if not folders:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(root).drop(BUCKET)
+    return _stored(spark, root, folders)
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, key: list[str],
@@ -44,23 +70,26 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, key: list[str],
     """Rows of ``updates`` replace stored rows with the same ``key`` (NULL key
     parts match NULL); stored rows of untouched buckets are not read."""
     root = root.rstrip("/")
-    upd = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)))
-    touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if exists(spark, root):
-        old = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).alias("_old")
-        new_keys = upd.select(*key).alias("_new")
-        cond = None
-        for k in key:
-            c = F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}"))
-            cond = c if cond is None else cond & c
-        merged = old.join(new_keys, cond, "left_anti").unionByName(upd.select(*old.columns))
-    else:
+    # Computed once: a micro-batch would otherwise run its stateful stage per use.
+    upd = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))).persist()
+    try:
+        touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        number, folders = manifest(spark, root)
+        old_folders = {b: folders[b] for b in touched if b in folders}
         merged = upd
-    staging = f"{root}_staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))
-    sp, fs = _fs(spark, staging)
-    fs.delete(sp, True)
+        if old_folders:
+            stored = _stored(spark, root, old_folders)
+            old = stored.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))).alias("_old")
+            new_keys = upd.select(*key).alias("_new")
+            cond = None
+            for k in key:
+                c = F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}"))
+                cond = c if cond is None else cond & c
+            merged = old.join(new_keys, cond, "left_anti").unionByName(upd.select(*old.columns))
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/{folder}")
+        commit(spark, root, number + 1, folders | {b: folder for b in touched})
+    finally:
+        upd.unpersist()

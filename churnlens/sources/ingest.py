@@ -45,13 +45,15 @@ TRANSACTION_COLUMNS = ("id", "user_id", "date", "tx_date", "amount", "category",
 
 def ingest_transactions(spark: SparkSession, source: Source, table: str, quarantine: str) -> DataFrame:
     """Upsert dated transactions into ``table`` (a versioned table keyed by
-    ``id``); undated rows go to ``quarantine`` with the reason.
+    ``id``); undated rows go to ``quarantine``, a table of the same kind that keeps
+    the rows of earlier deliveries, with the reason.
 
     A later delivery of an ``id`` replaces the stored row; loading the same
     input again rewrites identical rows, so the table does not change."""
     raw = read_table(spark, source, "transactions")
     bad = F.col("date").isNull()
-    write_table(raw.where(bad).withColumn("reason", F.lit("null date")), quarantine)
+    rejected = raw.where(bad).withColumn("reason", F.lit("null date")).dropDuplicates(["id"])
+    versioned.upsert(spark, quarantine, rejected, ["id"])
     rows = (raw.where(~bad).withColumn("date", F.col("date").cast("timestamp_ntz"))
             .withColumn("tx_date", F.col("date").cast("date"))
             .select(*TRANSACTION_COLUMNS))

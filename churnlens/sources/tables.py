@@ -74,6 +74,12 @@ def list_tables(spark: SparkSession, source: Source) -> list[str]:
     return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
 
 
+def jdbc_options(source: JdbcSource) -> dict[str, str]:
+    """Reader options of a database source. A ``timestamp`` without time zone is read
+    as such, which is how the tables are declared."""
+    return {"preferTimestampNTZ": "true", **dict(source.properties)}
+
+
 def read_raw(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The table as stored, without any schema check."""
     if isinstance(source, JdbcSource):
@@ -83,8 +89,8 @@ def read_raw(spark: SparkSession, source: Source, name: str) -> DataFrame:
             column, lower, upper, n = part
             return spark.read.jdbc(source.url, table, column=column, lowerBound=lower,
                                    upperBound=upper, numPartitions=n,
-                                   properties=dict(source.properties))
-        return spark.read.jdbc(source.url, table, properties=dict(source.properties))
+                                   properties=jdbc_options(source))
+        return spark.read.jdbc(source.url, table, properties=jdbc_options(source))
     if isinstance(source, CatalogSource):
         return spark.table(f"{source.database}.{name}")
     return spark.read.parquet(table_path(source, name))
@@ -98,7 +104,7 @@ def read_query(spark: SparkSession, source: Source, sql: str) -> DataFrame:
     """
     if isinstance(source, JdbcSource):
         return (spark.read.format("jdbc").option("url", source.url)
-                .option("query", sql).options(**source.properties).load())
+                .option("query", sql).options(**jdbc_options(source)).load())
     present = set(list_tables(spark, source))
     for name in SOURCE_TABLES:
         if name in present:

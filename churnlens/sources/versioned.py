@@ -74,7 +74,3 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, key: list[str],
         merged = updates
     commit(merged, root, nxt)
     return nxt
-
-
-def key_is_unique(df: DataFrame, key: list[str]) -> bool:
-    return df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count() == 0

@@ -68,37 +68,24 @@ def start_last_activity(spark: SparkSession, events_path: str, tx_path: str, tab
 DAILY_COUNTS_SCHEMA = "event_date date, event_type string, events bigint"
 
 
-def daily_event_count_updates(events: DataFrame, dedup_delay: str | None = None) -> DataFrame:
+def daily_event_count_updates(events: DataFrame) -> DataFrame:
     """Distinct events per day and type, updated as events arrive.
 
-    By default every ``event_id`` seen is kept in the de-duplication state, so
-    copies count once however late or out of order they arrive (keep this
-    keyed state in the RocksDB state store for large logs). With
-    ``dedup_delay`` the state is dropped after that much arrival time
-    (``ingested_at``), which bounds it but is exact only when copies arrive
-    within the delay and rows arrive in order. The counts are keyed by day and
-    type, so late events still update their day."""
-    base = events.where(F.col("event_timestamp").isNotNull())
-    if dedup_delay is None:
-        deduped = base.dropDuplicates(["event_id"])
-    else:
-        deduped = (base
-                   # Watermarks need a zoned timestamp; the session zone is UTC.
-                   .withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-                   .withWatermark("_arrival", dedup_delay)
-                   .dropDuplicatesWithinWatermark(["event_id"]))
-    return (deduped.groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "event_type")
+    Every ``event_id`` seen is kept in the de-duplication state, so copies count
+    once however late or out of order they arrive (keep this keyed state in the
+    RocksDB state store for large logs)."""
+    return (events.where(F.col("event_timestamp").isNotNull()).dropDuplicates(["event_id"])
+            .groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "event_type")
             .agg(F.count(F.lit(1)).alias("events")))
 
 
 def start_daily_event_counts(spark: SparkSession, events_path: str, table: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True,
-                             dedup_delay: str | None = None) -> StreamingQuery:
+                             available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` (keyed by day and event type) equal to the distinct event
     counts of everything read so far."""
     counts = daily_event_count_updates(
-        read_log_stream(spark, events_path, "app_events", max_files_per_trigger), dedup_delay)
+        read_log_stream(spark, events_path, "app_events", max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         bucketed.upsert(batch.sparkSession, table, batch.select("event_date", "event_type", "events"),

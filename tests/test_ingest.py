@@ -51,6 +51,18 @@ def test_transactions_upsert_replaces_by_id(spark):
     assert len(versioned.committed_versions(spark, f"{out}/t")) == 3
 
 
+def test_rejected_transactions_of_earlier_deliveries_stay(spark):
+    out = tempfile.mkdtemp(prefix="ingest-rejected-")
+    schema = ("id bigint, user_id bigint, date timestamp_ntz, amount decimal(18,2), category string, "
+              "status string, terminal_type string")
+    for number in (7, 8, 8):
+        load = tempfile.mkdtemp(prefix="load-")
+        spark.createDataFrame([(number, 1, None, None, None, None, None)], schema).write.parquet(
+            f"{load}/transactions.parquet")
+        ingest.ingest_transactions(spark, load, f"{out}/t", f"{out}/q")
+    assert sorted(r.id for r in versioned.read_latest(spark, f"{out}/q").collect()) == [7, 8]
+
+
 def test_schema_is_enforced(spark):
     d = tempfile.mkdtemp(prefix="badschema-")
     spark.createDataFrame([(1, "x")], "user_id bigint, segment_name string") \

@@ -95,3 +95,18 @@ def test_bucketed_upsert_touches_only_changed_buckets(spark):
     got = sorted((r.k2 or "", r.v) for r in bucketed.read(spark, root).collect())
     assert got == [("", 5), ("a", 1), ("b", 2)]
     assert not [n for n in os.listdir(os.path.dirname(root)) if "staging" in n]
+
+
+def test_a_crash_before_the_commit_loses_nothing(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k bigint, v bigint")
+    bucketed.upsert(spark, root, rows((1, 1), (2, 2), (3, 3)), ["k"], buckets=2)
+    with monkeypatch.context() as broken:
+        def crash(*_):
+            raise OSError("stopped before the rename")
+        broken.setattr(bucketed, "commit", crash)
+        with pytest.raises(OSError):
+            bucketed.upsert(spark, root, rows((2, 20)), ["k"], buckets=2)
+    assert sorted(map(tuple, bucketed.read(spark, root).collect())) == [(1, 1), (2, 2), (3, 3)]
+    bucketed.upsert(spark, root, rows((2, 20)), ["k"], buckets=2)
+    assert sorted(map(tuple, bucketed.read(spark, root).collect())) == [(1, 1), (2, 20), (3, 3)]
