@@ -28,7 +28,7 @@ def test_no_python_in_relational_jobs(spark, folder, job):
 
 
 def test_window_filters_reach_the_scan(spark, folder):
-    plan = plan_of(churn_data.feature_store(spark, folder))
+    plan = plan_of(churn_data.feature_frame(spark, folder))
     scans = [l for l in plan.splitlines() if "FileScan parquet" in l]
     tx = next(l for l in scans if "transactions.parquet" in l)
     ev = next(l for l in scans if "app_events.parquet" in l)
