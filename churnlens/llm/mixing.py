@@ -8,12 +8,14 @@ where the total budget is spent. A source whose target exceeds its size is sent
 from its start.
 
 Running sums never gather a source or the whole mix in one task: rows are dealt into
-many small ranges of their sort key, the ranges' sums are added up, and only then are
-rows summed within their range."""
+ranges of their sort key, the ranges' sums are added up, and only then are rows summed
+within their range. The number of ranges is the root of the number of rows, so neither
+the list of ranges nor a single range grows as fast as the table."""
 
 from __future__ import annotations
 
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +23,6 @@ from pyspark.sql import functions as F
 from churnlens.llm.texts import WORD
 from churnlens.session import materialize
 
-RANGE_ROWS = 4096
-
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for a missing one."""
@@ -76,7 +76,7 @@ def fair_queue(docs: DataFrame, weights: list[float], most: int = 3, seed: int =
     separate documents. Extra columns are left out."""
     rows = materialize(docs.select("doc_id", F.col("source").cast("string").alias("source"),
                                    word_count(F.col("text")).alias("size"), queue_order(seed).alias("turn")), "mix-sizes")
-    ranges = rows.count() // RANGE_ROWS + 1
+    ranges = isqrt(rows.count()) + 1
     ranged = rows.withColumn("range", F.floor(F.col("turn") / F.lit(2.0 ** 64 / ranges)))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
