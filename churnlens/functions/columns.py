@@ -24,10 +24,6 @@ def round_half_even(c: str | Column, digits: int = 3) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def date_lit(d: dt.date | str) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
-
-
 def in_window(day: str | Column, end: dt.date, days: int) -> Column:
     """True when ``day`` lies in the ``days``-day window ending on ``end``,
     i.e. in ``[end - days + 1, end]``. NULL days fall in no window."""
@@ -53,12 +49,15 @@ def count_if(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long"), F.lit(0).cast("long"))
 
 
+def category_index(c: str | Column, labels: list[str]) -> Column:
+    """Position of a value among ``labels`` as a double; their number for a missing
+    or unknown value, as a string indexer that keeps invalid values assigns it."""
+    known = F.array(*(F.lit(x) for x in labels)).cast("array<string>")
+    place = F.nullif(F.array_position(known, col(c)), F.lit(0).cast("bigint")) - 1
+    return F.coalesce(place, F.lit(len(labels))).cast("double")
+
+
 def seeded_key(seed: int, c: str | Column) -> Column:
     """A 64-bit pseudo-random key that depends only on ``seed`` and the value,
     so that samples and splits do not change with row order or partitioning."""
     return F.xxhash64(F.lit(int(seed)), col(c))
-
-
-def stand_in_time(c: str | Column) -> Column:
-    """A timestamp or date column as a date."""
-    return col(c).cast("date")

@@ -6,8 +6,6 @@ share the scan); per-table results are stacked with ``unionByName``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,7 +153,3 @@ def source_schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
     rows = [(name, *r) for name in sorted(tables) for r in schema_problems(name, tables[name])]
     return spark.createDataFrame(rows, "table_name string, column_name string, "
                                        "expected_type string, found_type string, status string")
-
-
-def date_span_days(first: dt.date, last: dt.date) -> int:
-    return (last - first).days + 1

@@ -163,11 +163,6 @@ def read_table(spark: SparkSession, source: Source, name: str,
     return df.select(*cols)
 
 
-def read_sources(spark: SparkSession, source: Source,
-                 names: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    return {n: read_table(spark, source, n) for n in names}
-
-
 def nan_to_null(col):
     """NaN becomes NULL, so that comparisons and means skip it."""
     c = F.col(col) if isinstance(col, str) else col

@@ -4,7 +4,7 @@ Both read the logs as unbounded file streams with declared schemas and keep
 their progress and state in a checkpoint folder, so a stopped query resumes
 where it left off without losing or repeating input. Each micro-batch upserts
 its changed keys into a hash-bucketed Parquet table, rewriting only the
-buckets it touches; a replayed batch rewrites the same buckets.
+buckets it touches; a replayed batch gives the same rows.
 """
 
 from __future__ import annotations
@@ -68,30 +68,34 @@ def start_last_activity(spark: SparkSession, events_path: str, tx_path: str, tab
 DAILY_COUNTS_SCHEMA = "event_date date, event_type string, events bigint"
 
 
-def daily_event_count_updates(events: DataFrame) -> DataFrame:
-    """Distinct events per day and type, updated as events arrive.
-
-    Every ``event_id`` seen is kept in the de-duplication state, so copies count
-    once however late or out of order they arrive (keep this keyed state in the
-    RocksDB state store for large logs)."""
-    return (events.where(F.col("event_timestamp").isNotNull()).dropDuplicates(["event_id"])
-            .groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "event_type")
-            .agg(F.count(F.lit(1)).alias("events")))
-
-
 def start_daily_event_counts(spark: SparkSession, events_path: str, table: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` (keyed by day and event type) equal to the distinct event
-    counts of everything read so far."""
-    counts = daily_event_count_updates(
-        read_log_stream(spark, events_path, "app_events", max_files_per_trigger))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        bucketed.upsert(batch.sparkSession, table, batch.select("event_date", "event_type", "events"),
-                        ["event_date", "event_type"])
-
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
+    counts of everything read so far, however late or often an event arrives.
+
+    The stream itself holds no state. Each micro-batch appends its event ids to
+    ``<table>/seen``, partitioned by event day, and recounts only the days it touches.
+    A replayed batch appends ids that are there already, which distinct counts ignore."""
+    events = (read_log_stream(spark, events_path, "app_events", max_files_per_trigger)
+              .where(F.col("event_timestamp").isNotNull())
+              .select("event_id", "event_type", F.col("event_timestamp").cast("date").alias("event_date")))
+    seen = f"{table.rstrip('/')}/seen"
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct().persist()
+        try:
+            days = [row[0] for row in fresh.select("event_date").distinct().collect()]
+            if not days:
+                return
+            # Few files a day; a day too large for one task is split.
+            fresh.hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(seen)
+        finally:
+            fresh.unpersist()
+        counts = (batch.sparkSession.read.schema(fresh.schema).parquet(seen).where(F.col("event_date").isin(days))
+                  .groupBy("event_date", "event_type").agg(F.count_distinct("event_id").alias("events")))
+        bucketed.upsert(batch.sparkSession, table, counts, ["event_date", "event_type"])
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(recount)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
