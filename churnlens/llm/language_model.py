@@ -100,13 +100,14 @@ class Vocabulary:
         return places, numbers
 
 
-def windows_of(numbers: np.ndarray, every: int, first: int) -> np.ndarray:
-    """Every ``every``-th full window of a text, from window ``first``. The last words
-    of a text form a window too, so short texts and ends are learned."""
+def windows_of(numbers: np.ndarray) -> np.ndarray:
+    """All windows of a text. The last words of a text form a window too, and a text
+    shorter than a window is filled up with ``net.NOTHING``, so every word is learned."""
+    numbers = numbers.astype(np.int16)
     if len(numbers) < net.WINDOW:
-        return np.zeros((0, net.WINDOW), np.int64)
+        return np.append(numbers, np.full(net.WINDOW - len(numbers), net.NOTHING, np.int16))[None]
     starts = np.append(np.arange(0, len(numbers) - net.WINDOW, net.WINDOW), len(numbers) - net.WINDOW)
-    return numbers[starts[first % every::every, None] + np.arange(net.WINDOW)]
+    return numbers[starts[:, None] + np.arange(net.WINDOW)]
 
 
 def first_fit(docs: DataFrame, vocabulary: Vocabulary, documents: int, steps: int = 600, lanes: int = 128) -> net.Parts:
@@ -116,30 +117,33 @@ def first_fit(docs: DataFrame, vocabulary: Vocabulary, documents: int, steps: in
     texts = [(text or "").encode() for _, text in sorted(
         zip(found["doc_id"].to_pylist(), found["text"].to_pylist()), key=lambda row: (row[0], row[1] or ""))]
     parts, memory, rng = net.fresh(), {}, np.random.default_rng(1)
-    windows = np.concatenate([np.zeros((0, net.WINDOW), np.int64),
-                              *(windows_of(vocabulary.look_up(tokens_of(t))[1], 1, 0) for t in texts)])
+    windows = np.concatenate([np.zeros((0, net.WINDOW), np.int16),
+                              *(windows_of(vocabulary.look_up(tokens_of(t))[1]) for t in texts)])
     for step in range(steps if len(windows) else 0):
         net.learn(parts, windows[rng.integers(0, len(windows), lanes)], memory, 0.01 * (1 - 0.8 * step / steps))
     return parts
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, documents: int = 2000, every: int = 10, lanes: int = 128) -> net.Parts:
-    """The mean of the copies that all tasks train from the first fit, each on every
-    ``every``-th window of every text, weighted by windows."""
+def train(docs: DataFrame, vocabulary: Vocabulary, documents: int = 2000, lanes: int = 128) -> net.Parts:
+    """The mean of the copies that all tasks train from the first fit, each on all
+    windows of its texts, weighted by windows."""
     start = first_fit(docs, vocabulary, documents)
     context = docs.sparkSession.sparkContext
     shared, words = context.broadcast(start), context.broadcast(vocabulary)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, memory, learned = {k: v.copy() for k, v in shared.value.items()}, {}, 0
-        waiting = np.zeros((0, net.WINDOW), np.int64)
+        waiting = np.zeros((0, net.WINDOW), np.int16)
         for batch in batches:
             texts = column_bytes(batch, "text")
-            found = [windows_of(words.value.look_up(tokens_of(t))[1], every, zlib.crc32(t)) for t in texts]
+            found = [windows_of(words.value.look_up(tokens_of(t))[1]) for t in texts]
             waiting = np.random.default_rng(len(texts)).permutation(np.concatenate([waiting, *found]))
             while len(waiting) >= lanes:
                 net.learn(parts, waiting[:lanes], memory, 0.001)
                 waiting, learned = waiting[lanes:], learned + lanes
+        if len(waiting):
+            net.learn(parts, waiting, memory, 0.001 * len(waiting) / lanes)
+            learned += len(waiting)
         if learned:
             flat = np.concatenate([parts[k].ravel() for k in sorted(parts)]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array([float(learned)]), pa.array([flat], pa.list_(pa.float64()))],

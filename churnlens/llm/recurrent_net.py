@@ -16,6 +16,7 @@ WORDS = GROUPS * MEMBERS
 SHAPES = 16
 CLASSES = GROUPS + SHAPES
 WINDOW = 32
+NOTHING = -1
 LANES = 2048
 
 Parts = dict[str, np.ndarray]
@@ -78,17 +79,23 @@ def predict(parts: Parts, states: np.ndarray, words: np.ndarray, slopes: Parts |
 
 
 def learn(parts: Parts, windows: np.ndarray, memory: Parts, rate: float) -> float:
-    """One Adam step on equally long windows, back through all their words. Returns
-    the mean loss a word; ``memory`` keeps the running moments."""
+    """One Adam step on equally long windows, back through all their words. Places after
+    the end of a text hold ``NOTHING`` and teach nothing. Returns the mean loss a word;
+    ``memory`` keeps the running moments."""
     lanes, length = windows.shape
+    wanted = windows.T.ravel()
+    real = np.flatnonzero(wanted != NOTHING)
+    windows = np.maximum(windows, 0)
     states, steps = [np.zeros((lanes, UNITS), np.float32)], []
     for t in range(length - 1):
         step = advance(parts, states[-1], windows[:, t])
         steps.append(step[1:])
         states.append(step[0])
     slopes = {k: np.zeros_like(v) for k, v in parts.items()}
-    loss = -predict(parts, np.concatenate(states), windows.T.ravel(), slopes).mean()
-    by_state = slopes.pop("at").reshape(length, lanes, UNITS)
+    loss = -predict(parts, np.concatenate(states)[real], wanted[real], slopes).mean()
+    by_state = np.zeros((length * lanes, UNITS), np.float32)
+    by_state[real] = slopes.pop("at")
+    by_state = by_state.reshape(length, lanes, UNITS)
     entries = np.empty((length - 1, lanes, 3 * UNITS), np.float32)
     back = by_state[-1]
     for t in range(length - 2, -1, -1):
@@ -108,7 +115,7 @@ def learn(parts: Parts, windows: np.ndarray, memory: Parts, rate: float) -> floa
     memory["steps"] = memory.get("steps", 0) + 1
     correct = (1 - 0.99 ** memory["steps"]) ** 0.5 / (1 - 0.9 ** memory["steps"])
     for k, slope in slopes.items():
-        slope /= windows.size
+        slope /= len(real)
         first, second = memory.setdefault(k, [np.zeros_like(slope), np.zeros_like(slope)])
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)

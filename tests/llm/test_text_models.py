@@ -87,6 +87,30 @@ def test_training_lowers_the_loss_of_an_ordered_text():
     assert losses[-1] < 0.3 * losses[0]
 
 
+def test_filled_up_windows_teach_only_their_words():
+    words = np.random.default_rng(5).integers(0, recurrent_net.WORDS, (6, 9))
+    filled = np.pad(words, ((0, 0), (0, 23)), constant_values=recurrent_net.NOTHING)
+    short, long = recurrent_net.fresh(), recurrent_net.fresh()
+    losses = [recurrent_net.learn(p, w, {}, 0.01) for p, w in ((short, words), (long, filled))]
+    assert losses[0] == pytest.approx(losses[1], rel=1e-5)
+    assert all(np.allclose(short[k], long[k], atol=1e-3) for k in short)
+
+
+def test_every_word_of_a_text_is_in_a_window():
+    for size in (1, 31, 32, 33, 700):
+        windows = language_model.windows_of(np.arange(size))
+        assert set(windows.ravel()) - {recurrent_net.NOTHING} == set(range(size))
+
+
+def test_few_and_short_texts_are_learned(spark):
+    docs = spark.createDataFrame([(i, "ba ne to ri") for i in range(20)], "doc_id bigint, text string").coalesce(1)
+    vocabulary = language_model.Vocabulary.of(language_model.count_words(docs))
+    start, trained = language_model.first_fit(docs, vocabulary, 5), language_model.train(docs, vocabulary, documents=5)
+    text = [vocabulary.look_up(language_model.tokens_of(b"ba ne to ri"))[1]]
+    fresh, first, last = (recurrent_net.log_likelihoods(p, text)[0] for p in (recurrent_net.fresh(), start, trained))
+    assert fresh < first < last
+
+
 def test_language_model_base_score_is_exact(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(0, 90)).title()) for i in range(60)] + [(60, None), (61, ""), (61, ""), (None, "Zz q")]
