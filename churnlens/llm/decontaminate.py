@@ -2,8 +2,9 @@
 
 A seed mask marks some positions of a short window of words. Two passages share a seed
 where the marked words are equal, whatever stands between, so a copy with words
-replaced still shares many. The seeds of all windows of the benchmark items are joined
-with those of the documents. Every hit fixes how the item lies over the document;
+replaced still shares some. Two masks suffice: of 6 to 9 words with one replaced, and of
+10 to 13 with two, at least one window under one of them is unchanged. The seeds of all
+windows of the benchmark items are joined with those of all windows of the documents. Every hit fixes how the item lies over the document;
 there both are compared word by word, and the document is contaminated if enough words
 in a row of ``passage`` agree.
 
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 
 from churnlens.session import materialize
 
-MASKS = ((0, 1, 3, 5), (0, 2, 4, 5))
-SPAN = 6
-STRIDE = 2
+MASKS = ((0, 1, 2, 3), (0, 1, 4, 5))
+SHORTEST_ITEM = 6
 BROADCAST_ROWS = 1 << 20
 
 
@@ -32,28 +32,23 @@ def words_of(text: Column) -> Column:
 
 
 def masked(mask: int, at: Column) -> Column:
-    """Hash of the marked words of the window that begins at ``at``."""
-    return F.xxhash64(*(F.get("words", at + step) for step in MASKS[mask]), F.lit(mask))
+    """Hash of the marked words of the window that begins at ``at``; missing if it runs
+    past the end."""
+    return F.when(at + MASKS[mask][-1] < F.size("words"),
+                  F.xxhash64(*(F.get("words", at + step) for step in MASKS[mask]), F.lit(mask)))
 
 
-def windows() -> Column:
-    """Places at which a window begins; missing for texts shorter than one."""
-    return F.size("words") - SPAN
+def seeds_of(texts: DataFrame, key: str) -> DataFrame:
+    """``key, place, seed`` for every window of ``words`` under both masks."""
+    last = F.size("words") - len(MASKS[0])
+    both = F.transform(F.sequence(F.lit(0), last), lambda at: F.array(masked(0, at), masked(1, at)))
+    return (texts.select(key, F.posexplode(F.flatten(F.when(last >= 0, both))).alias("at", "seed"))
+            .where("seed is not null").select(key, F.floor(F.col("at") / 2).cast("int").alias("place"), "seed"))
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """``item_id, item_place, seed`` for every window of ``words`` under both masks."""
-    both = F.transform(F.sequence(F.lit(0), windows()), lambda at: F.array(masked(0, at), masked(1, at)))
-    return (items.select("item_id", F.posexplode(F.flatten(F.when(windows() >= 0, both))).alias("at", "seed"))
-            .select("item_id", F.floor(F.col("at") / 2).cast("int").alias("item_place"), "seed").distinct())
-
-
-def document_seeds(texts: DataFrame) -> DataFrame:
-    """``doc_id, place, seed`` for every second window of ``words`` under both masks.
-    Items have all windows, so wherever an item lies, every second one is met."""
-    both = F.transform(F.sequence(F.lit(0), windows(), F.lit(STRIDE)), lambda at: F.array(masked(0, at), masked(1, at)))
-    return (texts.select("doc_id", F.posexplode(F.flatten(F.when(windows() >= 0, both))).alias("at", "seed"))
-            .select("doc_id", (F.floor(F.col("at") / 2) * STRIDE).cast("int").alias("place"), "seed"))
+    """``item_id, item_place, seed`` of all items that are long enough."""
+    return seeds_of(items.where(F.size("words") >= SHORTEST_ITEM), "item_id").withColumnRenamed("place", "item_place").distinct()
 
 
 def small(rows: DataFrame) -> DataFrame:
@@ -69,14 +64,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, passage: int = 13, share:
     item would begin; of several places the best is given.
 
     Clean documents have no row. Missing and empty texts share nothing, and neither do
-    items of fewer than ``SPAN`` words, which occur by chance. Rows without a
+    items of fewer than ``SHORTEST_ITEM`` words, which occur by chance. Rows without a
     ``doc_id`` or ``item_id`` are left out; repeated rows count once. Extra columns are
     left out."""
     items = materialize(benchmark.where("item_id is not null")
                         .select("item_id", words_of(F.col("text")).alias("words")).distinct(), "benchmark")
     known = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     wanted = small(materialize(item_seeds(items), "benchmark-seeds"))
-    hits = materialize(document_seeds(known.select("doc_id", words_of(F.col("text")).alias("words"))).join(wanted, "seed")
+    hits = materialize(seeds_of(known.select("doc_id", words_of(F.col("text")).alias("words")), "doc_id").join(wanted, "seed")
                        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct(), "hits")
 
     by_document = hits.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "start")).alias("hits"))

@@ -84,6 +84,19 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert decontaminate.drop_leaks(frame, benchmark).count() == len(docs) - 40
 
 
+def test_no_allowed_replacement_hides_a_passage(spark):
+    items = {size: [f"w{size}x{k}" for k in range(size)] for size in range(6, 14)}
+    docs = []
+    for size, words in items.items():
+        for replaced in combinations(range(size), 1 if size < 10 else 2):
+            changed = ["other" if k in replaced else word for k, word in enumerate(words)]
+            docs += [(len(docs) + lead, size, " ".join(["lead"] * lead + changed + ["end"])) for lead in (0, 1)]
+    docs += [(len(docs), 6, " ".join(items[6][1:])), (len(docs) + 1, 6, " ".join(["lead", *items[6]]))]
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id int, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id int, item_id int, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [row[:2] for row in docs]
+
+
 @pytest.mark.parametrize("sizes", [[100, 100, 100], [1, 50, 1000], [5, 5, 5, 2000], [0, 0], [7], []])
 def test_targets_fill_up_to_their_cap(spark, sizes):
     rows = [(f"s{i}", n) for i, n in enumerate(sizes)]
