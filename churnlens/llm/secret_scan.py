@@ -5,7 +5,8 @@ searched for encoded parts: URL and Unicode escapes, base64 runs, and compressed
 data inside those. Each decoded part becomes a new layer until none is left; a layer
 whose content was seen before is not opened again, so data that unpacks to itself
 ends the search too. Spans found in a layer are carried back to the original text:
-to the exact characters through escapes, to the whole run for base64."""
+to the exact characters through escapes, to the whole run for base64, which may be
+wrapped over many lines."""
 
 from __future__ import annotations
 
@@ -31,7 +32,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = ("passw", "secret", "token", "api")
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+SHORTEST_RUN = 16
 CONTROLS = bytes(set(range(32)) - {9, 10, 13}) + b"\x7f"
 UNPACKED_LIMIT = 1 << 26
 MASK = "[secret]"
@@ -111,24 +114,55 @@ def unpack(data: bytes) -> bytes:
     return data
 
 
+def decode_run(run: str) -> str | None:
+    """Text that a base64 run holds, straight or through compression."""
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+    except binascii.Error:
+        return None
+    seen = set()
+    while data not in seen:
+        seen.add(data)
+        data = unpack(data)
+    if len(data.translate(None, CONTROLS)) < len(data):
+        return None
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return None
+
+
+def wrapped_run(lines: list[str], at: int) -> tuple[int, int, str | None]:
+    """First line, end and text of the run wrapped over lines from ``at`` on: lines of
+    equal length, perhaps a shorter last one, and a first one of any length, as other
+    text may stand before it. Without a text, the lines belong to no common run."""
+    full = at + 1
+    while full < len(lines) and len(lines[full]) == len(lines[at + 1]):
+        full += 1
+    end = full + (full < len(lines) and len(lines[full]) < len(lines[full - 1]))
+    for first, last in dict.fromkeys([(at, end), (at, full), (at + 1, end), (at + 1, full)]):
+        if last - first > 1 and (text := decode_run("".join(lines[first:last]))) is not None:
+            return first, last, text
+    return at, full, None
+
+
 def base64_runs(layer: Layer) -> Iterator[Layer]:
-    """Base64 runs that decode to text, straight or through compression."""
+    """Base64 runs that decode to text. Lines of a wrapped run are also decoded alone,
+    as they may be runs of their own; what they hold counts for the whole."""
     for match in BASE64.finditer(layer.text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        seen = set()
-        while data not in seen:
-            seen.add(data)
-            data = unpack(data)
-        if len(data.translate(None, CONTROLS)) < len(data):
-            continue
-        try:
-            yield Layer(data.decode(), layer.origin(*match.span()))
-        except UnicodeDecodeError:
-            continue
+        spans = [m.span() for m in BASE64_LINE.finditer(layer.text, *match.span())]
+        lines = [layer.text[start:end] for start, end in spans]
+        at = 0
+        while at < len(lines):
+            first, last, whole = wrapped_run(lines, at)
+            block = layer.origin(spans[first][0], spans[last - 1][1])
+            if whole is not None:
+                yield Layer(whole, block)
+            for k in range(at, last):
+                if len(lines[k].rstrip("=")) >= SHORTEST_RUN and (text := decode_run(lines[k])) is not None:
+                    yield Layer(text, layer.origin(*spans[k]) if whole is None or k < first else block)
+            at = last
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
