@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import (decontaminate, fertility, language_model, mixing, page_text, quality, secret_scan, simhash,
-                           toxicity, url_filter)
+from churnlens.llm import (decontaminate, fertility, language_model, lexical_search, mixing, ngram_join, page_text,
+                           phrases, quality, secret_scan, simhash, toxicity, url_filter)
 from churnlens.llm.texts import fold_of, read_table
 
 HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow",
@@ -105,3 +105,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores, tokens = language_model.fit_and_score(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
+def ngram_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of 5-word shingles and group of every document; documents that share at
+    least 80 percent of their shingles are in one group."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), length=5, percent=80)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
