@@ -7,7 +7,8 @@ the ordered sets form a prefix tree: its branches are walked with the overlaps t
 their sets have in common with every other set, and a branch is left as soon as what
 remains of it cannot reach the wanted overlap.
 
-Only links that join further texts matter. So each set first goes to one group; n-grams
+Sets that meet are first compared by small bitmaps, which rule out most that are not
+similar and none that are. Only links that join further texts matter. So each set first goes to one group; n-grams
 whose sets are joined by then are done, and only the others gather their sets again. A
 group with many n-grams is cut into blocks, and every pair of blocks is compared."""
 
@@ -18,11 +19,11 @@ from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.ngrams import HashFilter, WordHashes, sequence_hashes
+from churnlens.llm.ngrams import HashFilter, hashed_texts, sequence_hashes
 from churnlens.llm.texts import column_bytes, map_batches
 from churnlens.session import materialize
 
@@ -31,13 +32,10 @@ BLOCK = 1 << 19
 QUICK_ROUNDS = 4
 
 
-def ngram_set(text: bytes, known: WordHashes, length: int) -> np.ndarray:
-    """Hashes of the distinct n-grams of the lower-cased words; a shorter text is one
-    n-gram, and one without words has none."""
-    words = known.of(text.lower().split())
-    if not len(words):
-        return words
-    return np.unique(sequence_hashes(words, min(length, len(words))))
+def ngram_set(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the distinct n-grams of hashed words; a shorter text is one n-gram, and
+    one without words has none."""
+    return np.unique(sequence_hashes(words, min(length, len(words)))) if len(words) else words
 
 
 def in_common_order(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -49,8 +47,7 @@ def _sets(docs: DataFrame, task: Callable[[Iterator[tuple[pa.Array, list[np.ndar
           length: int, schema: str) -> DataFrame:
     """``mapInArrow`` over batches of document ids and n-gram sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        return task((batch.column(0), [ngram_set(text, known, length) for text in column_bytes(batch, "text")])
+        return task((batch.column(0), [ngram_set(words, length) for words in hashed_texts(column_bytes(batch, "text"))])
                     for batch in batches)
 
     return map_batches(docs.select("doc_id", F.col("text").cast("string").alias("text")), run, schema)
@@ -61,12 +58,20 @@ def _node(grams: np.ndarray) -> int:
     return int(sequence_hashes(grams, 1).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0
 
 
+def odd_cells(grams: np.ndarray) -> bytes:
+    """A bit for each of at least as many cells as there are n-grams: whether an odd number
+    of them falls there. Two sets differ in at least as many n-grams as these bits do."""
+    cells = 1 << max(6, (len(grams) - 1).bit_length())
+    counts = np.bincount(grams & np.uint64(cells - 1), minlength=cells)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
 def _measured(docs: DataFrame, length: int) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, n_shingles, node`` of every row, equal sets having equal nodes, and how
-    many n-grams fall into each cell of a table of fixed size."""
+    """``doc_id, n_shingles, node, odd`` of every row, equal sets having equal nodes, and
+    how many n-grams fall into each cell of a table of fixed size."""
     def task(batches):
         cells = np.zeros(1 << CELL_BITS, dtype=np.int64)
-        names = ["doc_id", "n_shingles", "node", "cell", "count"]
+        names = ["doc_id", "n_shingles", "node", "odd", "cell", "count"]
         kind = pa.int64()
         for ids, sets in batches:
             kind = ids.type
@@ -75,19 +80,19 @@ def _measured(docs: DataFrame, length: int) -> tuple[DataFrame, np.ndarray]:
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())], names=names)
+                 pa.array(map(odd_cells, sets), pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())], names=names)
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(len(used), kind), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()),
-             pa.array(used, pa.int32()), pa.array(cells[used])], names=names)
+             pa.nulls(len(used), pa.binary()), pa.array(used, pa.int32()), pa.array(cells[used])], names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(_sets(docs, task, length, f"doc_id {kind}, n_shingles bigint, node bigint, cell int, count bigint"),
-                        "ngram-sets")
+    found = materialize(_sets(docs, task, length, f"doc_id {kind}, n_shingles bigint, node bigint, odd binary, cell int, "
+                                                "count bigint"), "ngram-sets")
     counts = np.zeros(1 << CELL_BITS, dtype=np.int64)
     table = found.where("cell is not null").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts[table["cell"].to_numpy()] = table["count"].to_numpy()
-    return found.where("cell is null").select("doc_id", "n_shingles", "node"), counts
+    return found.where("cell is null").select("doc_id", "n_shingles", "node", "odd"), counts
 
 
 def _meetings(docs: DataFrame, length: int, percent: int, counts: np.ndarray) -> DataFrame:
@@ -135,6 +140,77 @@ def _meetings(docs: DataFrame, length: int, percent: int, counts: np.ndarray) ->
     return materialize(map_batches(dealt, shared, schema), "ngram-meetings")
 
 
+def may_be_similar(sizes: np.ndarray, odd: list[bytes], percent: int) -> np.ndarray:
+    """Which sets have another one of the group whose size and ``odd_cells`` do not rule
+    out that the two are similar. No similar pair is missed."""
+    found = np.zeros(len(sizes), dtype=bool)
+    width = np.array([len(bits) for bits in odd])
+    for cells in np.unique(width):
+        # Similar sets have as many cells, or one has twice as many; its halves are added.
+        own = np.flatnonzero((width == cells) | (width == 2 * cells))
+        bits = np.stack([np.frombuffer(odd[i], np.uint8).reshape(-1, cells) for i in own if width[i] == cells])[:, 0]
+        wide = [np.bitwise_xor.reduce(np.frombuffer(odd[i], np.uint8).reshape(2, cells)) for i in own if width[i] > cells]
+        rows = np.empty((len(own), cells), dtype=np.uint8)
+        rows[width[own] == cells] = bits
+        if wide:
+            rows[width[own] > cells] = wide
+        rows, size = rows.view(np.uint64), sizes[own]
+        for i in range(len(own)):
+            if not found[own[i]]:
+                differ = np.bitwise_count(rows ^ rows[i]).sum(axis=1, dtype=np.int64)
+                near = (100 + percent) * differ <= (100 - percent) * (size + size[i])
+                near &= 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
+                near[i] = False
+                if near.any():
+                    found[own[near]] = found[own[i]] = True
+    return found
+
+
+def _screened(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``gram, node, size`` of the sets that may be similar to another one they meet."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (gram, _, _), group in groupby(rows, key=lambda row: row[:3]):
+            _, _, _, nodes, sizes, odd = zip(*group)
+            if len(nodes) > 1:
+                found = np.flatnonzero(may_be_similar(np.array(sizes), odd, percent))
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([gram] * len(found), pa.int64()), pa.array([nodes[i] for i in found], pa.int64()),
+                         pa.array([sizes[i] for i in found], pa.int64())], names=["gram", "node", "size"])
+
+    odd = sets.where("n_shingles > 0").groupBy("node").agg(F.first("odd").alias("odd"))
+    dealt = (_in_pairs_of_blocks(meetings, _same_once(_groups(meetings))).join(odd, "node")
+             .select("gram", "low", "high", "node", "size", "odd")
+             .repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high"))
+    found = map_batches(dealt, task, "gram bigint, node bigint, size bigint")
+    return materialize(found.distinct(), "ngram-candidates")
+
+
+def _groups(meetings: DataFrame) -> DataFrame:
+    """Number of sets and of blocks of each n-gram, and a number for all its sets."""
+    return meetings.groupBy("gram").agg(
+        F.count("*").alias("sets"), F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"),
+        F.bit_xor(F.xxhash64("node")).alias("who"))
+
+
+def _same_once(grams: DataFrame) -> DataFrame:
+    """One n-gram for each collection of sets: those that the same sets hold need one meeting."""
+    return grams.groupBy("who", "sets", "blocks").agg(F.min("gram").alias("gram"))
+
+
+def _block(turn: int) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(turn)), F.col("blocks")).cast("int")
+
+
+def _in_pairs_of_blocks(meetings: DataFrame, grams: DataFrame) -> DataFrame:
+    """Rows for every pair ``low, high`` of blocks that a set belongs to."""
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block"))))
+    return (meetings.join(grams, "gram").withColumn("block", _block(-1)).withColumn("other", other)
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
 def _members(docs: DataFrame, length: int, counts: np.ndarray, wanted: HashFilter) -> DataFrame:
     """``node, grams`` in the common order, once for each set that may meet another."""
     def task(batches):
@@ -236,39 +312,31 @@ def _compared(groups: DataFrame, members: DataFrame, percent: int, counts: np.nd
     return materialize(map_batches(gathered, task, "a bigint, b bigint"), "ngram-links")
 
 
-def similar_sets(docs: DataFrame, length: int, percent: int, counts: np.ndarray) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, length: int, percent: int, counts: np.ndarray) -> DataFrame:
     """``node, component`` of every set that is joined with another one.
 
     Quick rounds send each set to one group, and are repeated while large groups remain
     that their blocks kept apart; the last round compares all that is left."""
-    meetings = _meetings(docs, length, percent, counts)
+    meetings = _screened(_meetings(docs, length, percent, counts), sets, percent)
     members = _members(docs, length, counts, HashFilter(meetings, "node"))
     links, joined = None, None
     for turn in count():
         met = meetings.withColumn("joined", F.col("node")) if joined is None else (
             meetings.join(joined, "node", "left").withColumn("joined", F.coalesce("component", "node")))
-        grams = (met.groupBy("gram").agg(
-            F.min("joined").alias("first"), F.max("joined").alias("last"), F.count("*").alias("sets"),
-            F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"), F.bit_xor(F.xxhash64("node")).alias("who"))
-            .where("first < last").drop("first", "last"))
-        grams = materialize(grams, "open-ngrams")
+        several = met.groupBy("gram").agg(F.min("joined").alias("first"), F.max("joined").alias("last")).where("first < last")
+        met = materialize(met.join(several, "gram", "left_semi").select("gram", "node", "size", "joined"), "open-ngrams")
+        grams = _groups(met)
         most = grams.agg(F.max("blocks")).head()[0]
         if joined is not None and most is None:
             return joined
         quick = turn == 0 or turn < QUICK_ROUNDS and most > 1
-        block = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("blocks")).cast("int")
         if quick:
             groups = (met.join(grams, "gram").groupBy("node", "joined")
                       .agg(F.max(F.struct("sets", "gram", "blocks")).alias("most"))
                       .select("node", "joined", "most.gram", "most.blocks")
-                      .withColumn("low", block).withColumn("high", F.col("low")))
+                      .withColumn("low", _block(turn)).withColumn("high", F.col("low")))
         else:
-            # N-grams that the same sets hold need one meeting.
-            grams = grams.groupBy("who", "sets", "blocks").agg(F.min("gram").alias("gram"))
-            other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-                F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block"))))
-            groups = (met.join(grams, "gram").withColumn("block", block).withColumn("other", other)
-                      .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+            groups = _in_pairs_of_blocks(met, _same_once(grams))
         found = _compared(groups.select("gram", "low", "high", "node", "joined"), members, percent, counts)
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links)
@@ -286,7 +354,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     no document that it reaches has an id. Very long texts are compared whole. Extra columns
     are left out. N-grams and sets are told apart by 64-bit hashes."""
     sets, counts = _measured(docs, length)
-    joined = similar_sets(docs, length, percent, counts)
+    joined = similar_sets(docs, sets, length, percent, counts)
     classes = (sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
                .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = classes.groupBy("component").agg(F.min("least").alias("smallest"))

@@ -2,31 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED = 42
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(31)
-REMEMBERED = 1 << 20
 FILTER_BITS = 26
+PIECE = 1 << 20
 
+_LETTERS = bytes(range(0x41, 0x5B))
+# Lower-cases A-Z only, and makes a space of all white space between words.
+PLAIN = bytes.maketrans(_LETTERS + b"\t\n\v\f\r", _LETTERS.lower() + b" " * 5)
+_VALUES = np.random.default_rng(42).integers(0, 2 ** 64, 256, dtype=np.uint64)
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once; forgotten when there are too many."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word, SEED)
-        return value
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2 ** 64."""
+    inverse = np.uint64(pow(int(FACTOR), -1, 2 ** 64))
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, base))) for base in (FACTOR, inverse))
 
-    def of(self, words: Sequence[bytes]) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and 64-bit hashes of the words of a text that has only spaces between
+    them. Long texts are read piece by piece."""
+    found, start = [], 0
+    while start < len(text):
+        end = len(text)
+        if start + PIECE < end:
+            end = (text.rfind(b" ", start, start + PIECE) + 1) or (text.find(b" ", start + PIECE) + 1) or end
+        codes = np.frombuffer(text, np.uint8, end - start, start)
+        inside = np.zeros(len(codes) + 2, dtype=np.int8)
+        inside[1:-1] = codes != 32
+        edges = np.flatnonzero(np.diff(inside))
+        power, inverse = _powers(max(PIECE, len(codes)))
+        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(_VALUES[codes] * power[:len(codes)], out=sums[1:])
+        first, last = edges[::2], edges[1::2]
+        found.append((first + start, last + start, (sums[last] - sums[first]) * inverse[first]))
+        start = end
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def hashed_texts(texts: list[bytes]) -> list[np.ndarray]:
+    """Hashes of the lower-cased words of each text."""
+    starts, _, hashes = hashed_words(b" ".join(texts).translate(PLAIN))
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    return np.split(hashes, np.searchsorted(starts, ends[:-1])) if texts else []
 
 
 def sequence_hashes(words: np.ndarray, length: int, start: int = 0) -> np.ndarray:

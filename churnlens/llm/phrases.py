@@ -6,8 +6,8 @@ States with equal continuations are stored once. Automata are united by ranges o
 words, adding their counts, and keep the frequent phrases only. The parts of a phrase are
 then looked up by running them through the automaton of their own range.
 
-Before that, two passes find words and pairs of words that are frequent enough for any
-phrase, so that a task's automaton leaves out what can never become one."""
+Before that, one pass for each length finds the word sequences that are frequent, looking
+only at those whose shorter parts are, so that automata hold little else."""
 
 from __future__ import annotations
 
@@ -20,31 +20,27 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.ngrams import HashFilter, WordHashes, sequence_hashes
+from churnlens.llm.ngrams import HashFilter, hashed_words, sequence_hashes
 from churnlens.llm.texts import column_bytes, map_batches
 from churnlens.session import materialize, ship_package
 
 LONGEST = 4
-TOKENS = 1 << 20
+PORTION = 1 << 22
 PHRASES = 1 << 18
 BREAK = b"\xff"
 
 _LETTERS, _ENDS = bytes(range(0x41, 0x5B)), b".,;:!?\n\v\f\r"
-_TRANSLATION = bytes.maketrans(_LETTERS + _ENDS, _LETTERS.lower() + BREAK * len(_ENDS))
+_TRANSLATION = bytes.maketrans(_LETTERS + b"\t" + _ENDS, _LETTERS.lower() + b" " + BREAK * len(_ENDS))
 _AUTOMATON = "words array<binary>, ends array<int>, labels array<int>, counts array<bigint>, targets array<int>"
 _ARROW = pa.schema([
     ("lang", pa.string()), ("part", pa.int32()), ("words", pa.list_(pa.binary())), ("ends", pa.list_(pa.int32())),
     ("labels", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64())), ("targets", pa.list_(pa.int32()))])
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words, and ``BREAK`` (a byte that no text holds) where phrases end."""
-    return text.translate(_TRANSLATION).replace(BREAK, b" " + BREAK + b" ").split()
-
-
 class CountAutomaton:
     """Counts of phrases as an acyclic automaton. ``states`` lists for each state its
     steps ``(word, count, target)`` in order of words; the last state is the start."""
@@ -125,57 +121,63 @@ class CountAutomaton:
         return cls([tuple(steps[a:b]) for a, b in zip([0, *row.ends], row.ends)])
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Tokens of the texts of each language, a bounded number at a time."""
-    held, number = defaultdict(list), 0
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts of each language, a bounded number at a time, with single spaces or ``BREAK``
+    (a byte that no text holds) between words: phrases end at a ``BREAK``."""
+    held, size = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), column_bytes(batch, "text")):
-            found = tokens(text)
-            held[lang] += found
-            held[lang].append(BREAK)
-            number += len(found) + 1
-            if number > TOKENS:
-                yield from held.items()
-                held, number = defaultdict(list), 0
-    yield from held.items()
-
-
-def _hashes(lang: str, found: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes of the tokens, which of them are words, and a number of the language."""
-    hashes = known.of(found)
-    return hashes, hashes != np.uint64(known[BREAK]), known[BREAK + lang.encode()]
-
-
-def _frequent(docs: DataFrame, length: int, least: int, words: HashFilter | None = None) -> DataFrame:
-    """``lang, hash, n`` of the words (``length`` 1) or of the runs of ``words`` that occur
-    at least ``least`` times. A row without hash has the number of all runs."""
+            held[lang].append(text.translate(_TRANSLATION))
+            size += len(text)
+            if size > PORTION:
+                yield from ((lang, _spaced(texts)) for lang, texts in held.items())
+                held, size = defaultdict(list), 0
+    yield from ((lang, _spaced(texts)) for lang, texts in held.items())
+
+
+def _spaced(texts: list[bytes]) -> bytes:
+    return (BREAK.join(texts) + BREAK).replace(BREAK, b" " + BREAK + b" ")
+
+
+def _runs(lang: str, hashes: np.ndarray, frequent: list[HashFilter]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words, one more than there are filters: hashes of all runs, and which
+    of them consist of words and of shorter runs that the filters hold."""
+    seed = xxhash.xxh64_intdigest(lang.encode())
+    inside = hashes != hashed_words(BREAK)[2]
+    for length in range(1, len(frequent) + 2):
+        runs = sequence_hashes(hashes, length, seed)
+        if length > 1:
+            inside = inside[:len(runs)] & inside[1:len(runs) + 1]
+        yield runs, inside
+        if length <= len(frequent):
+            inside = inside & frequent[length - 1].holds(runs)
+
+
+def _frequent(docs: DataFrame, least: int, shorter: list[HashFilter]) -> DataFrame:
+    """``hash, lang, n`` of the runs of one word more than ``shorter`` knows that occur at
+    least ``least`` times. Rows with ``lang`` have the number of all its runs instead."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for lang, found in _portions(batches):
-            hashes, inside, seed = _hashes(lang, found, known)
-            if words is not None:
-                inside &= words.holds(sequence_hashes(hashes, 1, seed))
-            runs = sequence_hashes(hashes, length, seed)
-            whole = np.logical_and.reduce([inside[i:i + len(runs)] for i in range(length)])
-            values, counts = np.unique(runs[whole], return_counts=True)
+        for lang, text in _portions(batches):
+            *_, (runs, inside) = _runs(lang, hashed_words(text)[2], shorter)
+            values, counts = np.unique(runs[inside], return_counts=True)
+            n = len(values)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * (len(values) + 1), pa.string()),
-                 pa.concat_arrays([pa.array(values.view(np.int64)), pa.nulls(1, pa.int64())]),
-                 pa.array(np.append(counts, counts.sum()).astype(np.int64))], names=["lang", "hash", "n"])
+                [pa.array(np.append(values, np.uint64(0)).view(np.int64)),
+                 pa.concat_arrays([pa.nulls(n, pa.string()), pa.array([lang], pa.string())]),
+                 pa.array(np.append(counts, counts.sum()).astype(np.int64))], names=["hash", "lang", "n"])
 
-    found = map_batches(docs, task, "lang string, hash bigint, n bigint").groupBy("lang", "hash").agg(F.sum("n").alias("n"))
-    return materialize(found.where((F.col("n") >= least) | F.col("hash").isNull()), "frequent-runs")
+    found = map_batches(docs, task, "hash bigint, lang string, n bigint").groupBy("hash", "lang").agg(F.sum("n").alias("n"))
+    return materialize(found.where((F.col("n") >= least) | F.col("lang").isNotNull()), "frequent-runs")
 
 
-def _part(word: bytes, parts: int, known: WordHashes) -> int:
+def _part(word: bytes, parts: int) -> int:
     """Range of first words, which are ordered by their hashes."""
-    return known[word] * parts >> 64
+    return xxhash.xxh64_intdigest(word) * parts >> 64
 
 
-def _counted(docs: DataFrame, words: HashFilter, pairs: HashFilter, parts: int) -> DataFrame:
-    """Automata of the phrases made of frequent pairs, by language and range."""
+def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFrame:
+    """Automata of the frequent phrases, by language and range."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         held: dict[str, Counter] = defaultdict(Counter)
 
         def rows() -> pa.RecordBatch:
@@ -183,26 +185,19 @@ def _counted(docs: DataFrame, words: HashFilter, pairs: HashFilter, parts: int)
             for lang, counts in held.items():
                 ranges = defaultdict(list)
                 for item in sorted(counts.items()):
-                    ranges[_part(item[0][0], parts, known)].append(item)
+                    ranges[_part(item[0][0], parts)].append(item)
                 made += [{"lang": lang, "part": part} | CountAutomaton.build(own).columns() for part, own in ranges.items()]
             return pa.RecordBatch.from_pylist(made, schema=_ARROW)
 
-        for lang, found in _portions(batches):
-            hashes, inside, seed = _hashes(lang, found, known)
-            inside &= words.holds(sequence_hashes(hashes, 1, seed))
-            follows = np.append(inside[:-1] & inside[1:] & pairs.holds(sequence_hashes(hashes, 2, seed)), False)
-            length, more = inside.astype(np.int64), follows
-            for i in range(1, LONGEST):
-                length += more
-                more = more & np.append(follows[i:], np.zeros(i, dtype=bool))
-            for n in range(1, LONGEST + 1):
-                at = np.flatnonzero(length == n)
-                if not len(at):
-                    continue
-                _, first, times = np.unique(sequence_hashes(hashes, n, seed)[at], return_index=True, return_counts=True)
-                for i, count in zip(at[first].tolist(), times.tolist()):
-                    for end in range(i + 1, i + n + 1):
-                        held[lang][tuple(found[i:end])] += count
+        for lang, text in _portions(batches):
+            starts, ends, hashes = hashed_words(text)
+            for length, (runs, inside) in enumerate(_runs(lang, hashes, frequent), 1):
+                if length > len(frequent):
+                    break
+                at = np.flatnonzero(inside & frequent[length - 1].holds(runs))
+                _, first, times = np.unique(runs[at], return_index=True, return_counts=True)
+                for a, b, count in zip(starts[at[first]].tolist(), ends[at[first] + length - 1].tolist(), times.tolist()):
+                    held[lang][tuple(text[a:b].split())] += count
             if sum(map(len, held.values())) > PHRASES:
                 yield rows()
                 held.clear()
@@ -224,13 +219,12 @@ def phrase_parts(automata: DataFrame, parts: int) -> DataFrame:
     """``lang, phrase, a, k, l, r`` for every way to cut a phrase after its first ``k``
     words: occurrences of the phrase, of its first part and of the rest."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for frame in frames:
             for row in frame.itertuples():
                 counts, made = [0] * LONGEST, []
                 for phrase, count in CountAutomaton.of(row).phrases():
                     counts[len(phrase) - 1] = count
-                    made += [(row.lang, _part(phrase[k], parts, known), b" ".join(phrase).decode(), count, k, counts[k - 1])
+                    made += [(row.lang, _part(phrase[k], parts), b" ".join(phrase).decode(), count, k, counts[k - 1])
                              for k in range(1, len(phrase))]
                 yield pd.DataFrame(made, columns=["lang", "part", "phrase", "a", "k", "l"])
 
@@ -263,10 +257,12 @@ def mine_phrases(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.col("text").cast("string").alias("text"))
-    words = _frequent(texts, 1, least)
-    known = HashFilter(words.where("hash is not null"), "hash")
-    pairs = HashFilter(_frequent(texts, 2, least, known).where("hash is not null"), "hash")
-    automata = _counted(texts, known, pairs, parts)
+    frequent, totals = [], None
+    for _ in range(LONGEST):
+        runs = _frequent(texts, least, frequent)
+        totals = totals or runs.where("lang is not null").select("lang", "n")
+        frequent.append(HashFilter(runs.where("lang is null"), "hash"))
+    automata = _counted(texts, frequent, parts)
     # Two steps, so that no task unites the automata of all others.
     groups = F.lit(math.isqrt(automata.agg(F.coalesce(F.max("task"), F.lit(0))).head()[0]) + 1)
     merged = _united(automata.withColumn("group", F.pmod("task", groups)), 1, "group")
@@ -286,5 +282,5 @@ def mine_phrases(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     return (found.join(longer, ["lang", "phrase"], "left")
             .where(F.col("longest").isNull() | (100 * F.col("longest") < inside * F.col("a")))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-            .join(words.where("hash is null").select("lang", "n"), "lang")
+            .join(totals, "lang")
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

@@ -58,7 +58,7 @@ def test_phrases_match_plain_counts(spark):
 
 def test_many_small_automata_give_the_same_counts(spark, monkeypatch):
     rows = made_up_texts()
-    monkeypatch.setattr(phrases, "TOKENS", 50)
+    monkeypatch.setattr(phrases, "PORTION", 300)
     monkeypatch.setattr(phrases, "PHRASES", 40)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(7)
     found = [tuple(row) for row in mine_phrases(docs, least=5).collect()]
