@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.ngrams import HashFilter, hashed_texts, sequence_hashes
+from churnlens.llm.ngrams import HashFilter, distinct, hashed_texts, sequence_hashes
 from churnlens.llm.texts import column_bytes, map_batches
 from churnlens.session import materialize
 
@@ -35,7 +35,7 @@ QUICK_ROUNDS = 4
 def ngram_set(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the distinct n-grams of hashed words; a shorter text is one n-gram, and
     one without words has none."""
-    return np.unique(sequence_hashes(words, min(length, len(words)))) if len(words) else words
+    return distinct(sequence_hashes(words, min(length, len(words)))) if len(words) else words
 
 
 def in_common_order(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -239,16 +239,16 @@ def tree_links(sets: list[np.ndarray], percent: int, counts: np.ndarray,
     known to be joined and are not compared."""
     sizes = np.array([len(own) for own in sets])
     flat = np.concatenate(sets)
-    distinct = in_common_order(np.unique(flat), counts)
-    by_hash = np.argsort(distinct)
-    rank = by_hash[np.searchsorted(distinct, flat, sorter=by_hash)]
+    grams = in_common_order(distinct(flat), counts)
+    by_hash = np.argsort(grams)
+    rank = by_hash[np.searchsorted(grams, flat, sorter=by_hash)]
     paths = np.split(rank, np.cumsum(sizes)[:-1])
     order = np.array(sorted(range(len(sets)), key=lambda i: paths[i].astype(">u4").tobytes()))
     place = np.argsort(order)
     group = np.arange(len(sets)) if joined is None else np.unique(joined, return_inverse=True)[1]
     paths, sizes, group, owner = [paths[i] for i in order], sizes[order], group[order], np.repeat(place, sizes)
     by_rank = np.argsort(rank, kind="stable")
-    holders, starts = owner[by_rank], np.searchsorted(rank[by_rank], np.arange(len(distinct) + 1))
+    holders, starts = owner[by_rank], np.searchsorted(rank[by_rank], np.arange(len(grams) + 1))
     several = np.diff(starts) > 1
     common = [0, *map(_shared_start, paths, paths[1:]), 0]
 

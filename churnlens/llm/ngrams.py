@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(31)
-FILTER_BITS = 26
-PIECE = 1 << 20
+FILTER_BITS = 25
+PIECE = 1 << 17
 
 _LETTERS = bytes(range(0x41, 0x5B))
 # Lower-cases A-Z only, and makes a space of all white space between words.
@@ -44,16 +45,29 @@ def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, last = edges[::2], edges[1::2]
         found.append((first + start, last + start, (sums[last] - sums[first]) * inverse[first]))
         start = end
+    if len(found) == 1:
+        return found[0]
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def hashed_texts(texts: list[bytes]) -> list[np.ndarray]:
-    """Hashes of the lower-cased words of each text."""
-    starts, _, hashes = hashed_words(b" ".join(texts).translate(PLAIN))
-    ends = np.cumsum([len(text) + 1 for text in texts])
-    return np.split(hashes, np.searchsorted(starts, ends[:-1])) if texts else []
+def hashed_texts(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Hashes of the lower-cased words of each text, some texts at a time."""
+    first, size = 0, 0
+    for last, text in enumerate(texts, 1):
+        size += len(text) + 1
+        if size >= PIECE or last == len(texts):
+            starts, _, hashes = hashed_words(b" ".join(texts[first:last]).translate(PLAIN))
+            ends = np.cumsum([len(text) + 1 for text in texts[first:last]])
+            yield from np.split(hashes, np.searchsorted(starts, ends[:-1]))
+            first, size = last, 0
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def sequence_hashes(words: np.ndarray, length: int, start: int = 0) -> np.ndarray:

@@ -29,8 +29,8 @@ from churnlens.llm.texts import column_bytes, map_batches
 from churnlens.session import materialize, ship_package
 
 LONGEST = 4
-PORTION = 1 << 22
-PHRASES = 1 << 18
+PORTION = 1 << 20
+PHRASES = 1 << 16
 BREAK = b"\xff"
 
 _LETTERS, _ENDS = bytes(range(0x41, 0x5B)), b".,;:!?\n\v\f\r"
@@ -153,21 +153,19 @@ def _runs(lang: str, hashes: np.ndarray, frequent: list[HashFilter]) -> Iterator
             inside = inside & frequent[length - 1].holds(runs)
 
 
-def _frequent(docs: DataFrame, least: int, shorter: list[HashFilter]) -> DataFrame:
-    """``hash, lang, n`` of the runs of one word more than ``shorter`` knows that occur at
-    least ``least`` times. Rows with ``lang`` have the number of all its runs instead."""
+def _frequent(docs: DataFrame, least: int, shorter: list[HashFilter]) -> HashFilter:
+    """The runs of one word more than ``shorter`` knows that occur ``least`` times or more."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _portions(batches):
             *_, (runs, inside) = _runs(lang, hashed_words(text)[2], shorter)
-            values, counts = np.unique(runs[inside], return_counts=True)
-            n = len(values)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(values, np.uint64(0)).view(np.int64)),
-                 pa.concat_arrays([pa.nulls(n, pa.string()), pa.array([lang], pa.string())]),
-                 pa.array(np.append(counts, counts.sum()).astype(np.int64))], names=["hash", "lang", "n"])
+            runs = np.sort(runs[inside])
+            first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
+            yield pa.RecordBatch.from_arrays([pa.array(runs[first].view(np.int64)), pa.array(np.diff(np.append(first, len(runs))))],
+                                             names=["hash", "n"])
 
-    found = map_batches(docs, task, "hash bigint, lang string, n bigint").groupBy("hash", "lang").agg(F.sum("n").alias("n"))
-    return materialize(found.where((F.col("n") >= least) | F.col("lang").isNotNull()), "frequent-runs")
+    # Tasks send few equal hashes, so these are added up only after they are dealt out.
+    found = map_batches(docs, task, "hash bigint, n bigint").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+    return HashFilter(found.where(F.col("n") >= least), "hash")
 
 
 def _part(word: bytes, parts: int) -> int:
@@ -257,11 +255,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.col("text").cast("string").alias("text"))
-    frequent, totals = [], None
+    frequent = []
     for _ in range(LONGEST):
-        runs = _frequent(texts, least, frequent)
-        totals = totals or runs.where("lang is not null").select("lang", "n")
-        frequent.append(HashFilter(runs.where("lang is null"), "hash"))
+        frequent.append(_frequent(texts, least, frequent))
     automata = _counted(texts, frequent, parts)
     # Two steps, so that no task unites the automata of all others.
     groups = F.lit(math.isqrt(automata.agg(F.coalesce(F.max("task"), F.lit(0))).head()[0]) + 1)
@@ -278,6 +274,8 @@ def mine_phrases(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     longer = (found.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 2)
               .select("lang", F.explode(shorter).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longest")))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))
+    totals = texts.groupBy("lang").agg(F.sum(words).cast("bigint").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (found.join(longer, ["lang", "phrase"], "left")
             .where(F.col("longest").isNull() | (100 * F.col("longest") < inside * F.col("a")))
