@@ -13,10 +13,13 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
+import hashlib
 import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -36,7 +39,10 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 SHORTEST_RUN = 16
 CONTROLS = bytes(set(range(32)) - {9, 10, 13}) + b"\x7f"
-UNPACKED_LIMIT = 1 << 26
+PIECE = 1 << 22
+TAIL = 1 << 16
+# Between two plain words, or after a line that no longer run of characters ends.
+GAP = re.compile(r"\s[a-z]{1,15}\x20(?=[a-z])|[^A-Za-z0-9+/_=\s-][A-Za-z0-9+/_-]{0,15}[\x20\t]*\r?\n")
 MASK = "[secret]"
 
 Span = tuple[str, int, int]
@@ -99,41 +105,91 @@ def escaped_lines(layer: Layer) -> Iterator[Layer]:
         yield Layer("".join(parts), layer.places if isinstance(layer.places, tuple) else places)
 
 
-def unpack(data: bytes) -> bytes:
-    """Content of gzip, zlib, bzip2 or xz data; other data as it is. More than
-    ``UNPACKED_LIMIT`` bytes are never unpacked from one run."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, UNPACKED_LIMIT)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, UNPACKED_LIMIT)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, UNPACKED_LIMIT)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        pass
-    return data
-
-
-def decode_run(run: str) -> str | None:
-    """Text that a base64 run holds, straight or through compression."""
+def decompressor(data: bytes):
+    """What opens gzip, zlib, bzip2 or xz data that starts like this, or None."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0:
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def unpack(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Content of compressed data in pieces of at most ``PIECE`` bytes, one member after
+    the other. What cannot be opened is passed on as it is."""
+    rest = next(chunks, b"")
+    while rest:
+        opener, opened = decompressor(rest), False
+        try:
+            while opener and not opener.eof:
+                piece = opener.decompress(rest, PIECE)
+                opened = True
+                if piece:
+                    yield piece
+                rest = getattr(opener, "unconsumed_tail", b"")
+                if not piece and not rest and not opener.eof and not (rest := next(chunks, b"")):
+                    return
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            if opened:
+                return
+            opener = None
+        if opener is None:
+            yield rest
+            yield from chunks
+            return
+        rest = opener.unused_data
+        if len(rest) < 6:
+            rest += next(chunks, b"")
+
+
+def texts_of(chunks: Iterator[bytes]) -> Iterator[str]:
+    """Text in pieces, cut only where no secret and no encoded run goes on; ends where the
+    data are no text."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    held = ""
+    for chunk in chunks:
+        if len(chunk.translate(None, CONTROLS)) < len(chunk):
+            break
+        try:
+            held += decoder.decode(chunk)
+        except UnicodeDecodeError:
+            break
+        if len(held) >= PIECE:
+            cut = max((match.end() for match in GAP.finditer(held, len(held) - TAIL)), default=0)
+            if cut:
+                yield held[:cut]
+                held = held[cut:]
+    if held:
+        yield held
+
+
+def decode_run(run: str) -> Iterator[str] | None:
+    """Text that a base64 run holds, straight or through compression, piece by piece."""
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
     except binascii.Error:
         return None
-    seen = set()
-    while data not in seen:
+    chunks, seen = iter([data]), set()
+    # Data that unpack to themselves start as they did before.
+    while decompressor(data) and data not in seen:
         seen.add(data)
-        data = unpack(data)
-    if len(data.translate(None, CONTROLS)) < len(data):
-        return None
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return None
-
-
-def wrapped_run(lines: list[str], at: int) -> tuple[int, int, str | None]:
+        chunks = unpack(chunks)
+        data = next(chunks, b"")
+        chunks = chain([data], chunks)
+    if not seen:
+        try:
+            data.decode()
+        except UnicodeDecodeError:
+            return None
+    texts = texts_of(chunks)
+    first = next(texts, None)
+    return None if first is None else chain([first], texts)
+
+
+def wrapped_run(lines: list[str], at: int) -> tuple[int, int, Iterator[str] | None]:
     """First line, end and text of the run wrapped over lines from ``at`` on: lines of
     equal length, perhaps a shorter last one, and a first one of any length, as other
     text may stand before it. Without a text, the lines belong to no common run."""
@@ -157,11 +213,12 @@ def base64_runs(layer: Layer) -> Iterator[Layer]:
         while at < len(lines):
             first, last, whole = wrapped_run(lines, at)
             block = layer.origin(spans[first][0], spans[last - 1][1])
-            if whole is not None:
-                yield Layer(whole, block)
+            for text in whole or ():
+                yield Layer(text, block)
             for k in range(at, last):
-                if len(lines[k].rstrip("=")) >= SHORTEST_RUN and (text := decode_run(lines[k])) is not None:
-                    yield Layer(text, layer.origin(*spans[k]) if whole is None or k < first else block)
+                if len(lines[k].rstrip("=")) >= SHORTEST_RUN:
+                    for text in decode_run(lines[k]) or ():
+                        yield Layer(text, layer.origin(*spans[k]) if whole is None or k < first else block)
             at = last
 
 
@@ -171,20 +228,28 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     def ordered(spans: set[Span]) -> list[Span]:
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
+    def encoded(layer: Layer) -> Iterator[Layer]:
+        yield from base64_runs(layer)
+        if "%" in layer.text or "\\" in layer.text:
+            yield from escaped_lines(layer)
+
+    def digest(text: str) -> bytes:
+        return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
     plain = set(scan(text))
     hidden: set[Span] = set()
-    work = [Layer(text)]
-    seen = {text}
+    # Each layer is searched before the next piece is unpacked, so few are held at a time.
+    work = [encoded(Layer(text))]
+    seen = {digest(text)}
     while work:
-        layer = work.pop()
-        found = [*base64_runs(layer)]
-        if "%" in layer.text or "\\" in layer.text:
-            found += escaped_lines(layer)
-        for inner in found:
-            hidden.update((kind, *inner.origin(start, end)) for kind, start, end in scan(inner.text))
-            if inner.text not in seen:
-                seen.add(inner.text)
-                work.append(inner)
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        hidden.update((kind, *inner.origin(start, end)) for kind, start, end in scan(inner.text))
+        if (mark := digest(inner.text)) not in seen:
+            seen.add(mark)
+            work.append(encoded(inner))
     return ordered(plain), ordered(hidden - plain)
 
 
