@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 
+from churnlens.session import materialize
+
 _BUCKET = "_rank_bucket"
 
 
@@ -163,3 +165,21 @@ def exact_quantile(df: DataFrame, column: str, q: float, buckets: int = 512) ->
     if lo == hi:
         return v_lo
     return v_lo + (pos - lo) * (v_hi - v_lo)
+
+
+def running_totals(df: DataFrame, by: tuple[str, ...], order: list, totals: dict[str, str]) -> DataFrame:
+    """Add, within each group of ``by``, the sum over all rows up to each row in ``order``:
+    ``totals`` maps each new column to the column it sums. ``order`` must leave no ties.
+
+    The rows are dealt out in ranges of ``by`` and ``order`` and written once. Sums per
+    range, a small table, give what precedes it, so that no task holds a whole group. Rows
+    with a NULL in ``by`` are left out."""
+    dealt = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_{out}") for out, c in totals.items()])
+              .select(*by, "_range", *[F.coalesce(F.sum(f"_{out}").over(before), F.lit(0)).alias(f"_{out}")
+                                       for out in totals]))
+    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (dealt.join(starts, [*by, "_range"])
+            .withColumns({out: F.sum(c).over(inside) + F.col(f"_{out}") for out, c in totals.items()})
+            .drop("_range", *[f"_{out}" for out in totals]))

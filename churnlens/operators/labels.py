@@ -11,18 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_AS_OF, DEFAULT_IDLE_DAYS
+from churnlens.functions.columns import day_start, ratio
 
 
-def last_seen(log: DataFrame, time_col: str, as_date: bool = True,
-              out: str = "last_seen") -> DataFrame:
-    """Latest ``time_col`` per user of one log (NULL user ids form no row)."""
-    t = F.col(time_col).cast("date") if as_date else F.col(time_col)
-    return (log.where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(F.max(t).alias(out)))
+def known_on(log: DataFrame, time_col: str, day: dt.date) -> DataFrame:
+    """Rows of a log dated on or before ``day``; undated rows are left out."""
+    return log.where(F.col(time_col) < day_start(day + dt.timedelta(days=1)))
 
 
 def _activity_days(events: DataFrame, tx: DataFrame) -> DataFrame:
@@ -104,3 +102,47 @@ def churn_labels_over_time(events: DataFrame, tx: DataFrame,
             .withColumn("churned", F.col("churned").cast("long"))
             .withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"),
                                                    F.col("users").cast("double"))))
+
+
+def return_rates(events: DataFrame, tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF, longest: int = 90) -> DataFrame:
+    """``idle_days, spells, returned, return_rate`` for 1 to ``longest`` idle days.
+
+    An idle spell lasts from an active day to the user's next one, or is still open on
+    ``as_of``. ``spells`` counts those longer than ``idle_days``, ``returned`` those of them
+    that ended. A user has at most one row per day when the next day is looked up, and one
+    pass over the spell lengths gives all horizons."""
+    days = (_activity_days(known_on(events, "event_timestamp", as_of), known_on(tx, "date", as_of))
+            .select("user_id", F.coalesce("evt_day", "tx_day").alias("day")).distinct())
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    lengths = (days.withColumn("next", following)
+               .groupBy(F.datediff(F.coalesce("next", F.lit(as_of)), "day").alias("length"))
+               .agg(F.count(F.lit(1)).alias("spells"), F.count("next").alias("returned")))
+    horizons = F.sequence(F.lit(1), F.least(F.col("length") - 1, F.lit(longest)))
+    counted = (lengths.where("length > 1").select(F.explode(horizons).alias("idle_days"), "spells", "returned")
+               .groupBy("idle_days").agg(F.sum("spells").alias("spells"), F.sum("returned").alias("returned")))
+    every = events.sparkSession.range(1, longest + 1).select(F.col("id").cast("int").alias("idle_days"))
+    return (every.join(counted, "idle_days", "left").fillna(0, ["spells", "returned"])
+            .withColumn("return_rate", ratio("returned", F.col("spells"))))
+
+
+def error_hotspots(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """``event_type, platform, events, errors, error_rate, affected_users, churned_users``.
+
+    Types and states are compared in lower case without outer spaces, and each event counts
+    once. Events are first reduced to one row per place and user, so that distinct users are
+    exact and no task holds all events of a place."""
+    def clean(name):
+        return F.lower(F.trim(name))
+
+    error = F.coalesce(clean("status") == "error", F.lit(False))
+    per_user = (events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+                .select("event_id", "user_id", clean("event_type").alias("event_type"), "platform", error.alias("error"))
+                .dropDuplicates(["event_id"]).groupBy("event_type", "platform", "user_id")
+                .agg(F.count(F.lit(1)).alias("events"), F.count_if("error").alias("errors")))
+    churned = labels.where("churn_label = 1").select("user_id", F.lit(True).alias("churned"))
+    return (per_user.join(churned, "user_id", "left").groupBy("event_type", "platform")
+            .agg(F.sum("events").alias("events"), F.sum("errors").alias("errors"),
+                 F.count_if(F.col("errors") > 0).alias("affected_users"),
+                 F.count_if((F.col("errors") > 0) & F.col("churned")).alias("churned_users"))
+            .select("event_type", "platform", "events", "errors", ratio("errors", F.col("events")).alias("error_rate"),
+                    "affected_users", "churned_users"))
