@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -29,8 +29,8 @@ from churnlens.llm.texts import column_bytes, map_batches
 from churnlens.session import materialize, ship_package
 
 LONGEST = 4
-PORTION = 1 << 20
-PHRASES = 1 << 16
+PORTION = 1 << 21
+PHRASES = 1 << 18
 BREAK = b"\xff"
 
 _LETTERS, _ENDS = bytes(range(0x41, 0x5B)), b".,;:!?\n\v\f\r"
@@ -176,30 +176,37 @@ def _part(word: bytes, parts: int) -> int:
 def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFrame:
     """Automata of the frequent phrases, by language and range."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Counter] = defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            made = []
-            for lang, counts in held.items():
-                ranges = defaultdict(list)
-                for item in sorted(counts.items()):
-                    ranges[_part(item[0][0], parts)].append(item)
-                made += [{"lang": lang, "part": part} | CountAutomaton.build(own).columns() for part, own in ranges.items()]
-            return pa.RecordBatch.from_pylist(made, schema=_ARROW)
+        # Sorted hashes of the phrases met so far, and where each phrase and its count stand.
+        known, number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        phrases, total = [], np.zeros(0, np.int64)
+
+        def automata() -> Iterator[pa.RecordBatch]:
+            ranges = defaultdict(list)
+            for (lang, phrase), count in zip(phrases, total.tolist()):
+                spelled = tuple(phrase.split())
+                ranges[lang, _part(spelled[0], parts)].append((spelled, count))
+            for (lang, part), own in ranges.items():
+                row = {"lang": lang, "part": part} | CountAutomaton.build(sorted(own)).columns()
+                yield pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
         for lang, text in _portions(batches):
             starts, ends, hashes = hashed_words(text)
-            for length, (runs, inside) in enumerate(_runs(lang, hashes, frequent), 1):
-                if length > len(frequent):
-                    break
+            for length, (runs, inside) in zip(range(1, LONGEST + 1), _runs(lang, hashes, frequent)):
                 at = np.flatnonzero(inside & frequent[length - 1].holds(runs))
-                _, first, times = np.unique(runs[at], return_index=True, return_counts=True)
-                for a, b, count in zip(starts[at[first]].tolist(), ends[at[first] + length - 1].tolist(), times.tolist()):
-                    held[lang][tuple(text[a:b].split())] += count
-            if sum(map(len, held.values())) > PHRASES:
-                yield rows()
-                held.clear()
-        yield rows()
+                values, first, times = np.unique(runs[at], return_index=True, return_counts=True)
+                place = np.searchsorted(known, values)
+                old = np.append(known, np.uint64(0))[place] == values if len(known) else np.zeros(len(values), dtype=bool)
+                old &= place < len(known)
+                total[number[place[old]]] += times[old]
+                fresh = at[first[~old]]
+                known = np.insert(known, place[~old], values[~old])
+                number = np.insert(number, place[~old], np.arange(len(phrases), len(phrases) + len(fresh)))
+                total = np.append(total, times[~old])
+                phrases += [(lang, text[a:b]) for a, b in zip(starts[fresh].tolist(), ends[fresh + length - 1].tolist())]
+            if len(phrases) > PHRASES:
+                yield from automata()
+                known, number, phrases, total = known[:0], number[:0], [], total[:0]
+        yield from automata()
 
     return materialize(map_batches(docs, task, f"lang string, part int, {_AUTOMATON}")
                        .withColumn("task", F.spark_partition_id()), "phrase-automata")
