@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.session import scratch_path
-from churnlens.sources import bucketed, ingest
+from churnlens.sources import ingest
 from churnlens.streaming import activity
 
 
@@ -21,7 +21,7 @@ def stream_last_activity(spark: SparkSession, source: str, table: str | None = N
         activity.stream_path(source, "transactions"), table,
         checkpoint or f"{root}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return bucketed.read(spark, table, activity.LAST_ACTIVITY_SCHEMA)
+    return activity.last_activity_table(spark, table)
 
 
 def stream_daily_event_counts(spark: SparkSession, source: str, table: str | None = None,
@@ -34,17 +34,17 @@ def stream_daily_event_counts(spark: SparkSession, source: str, table: str | Non
         spark, activity.stream_path(source, "app_events"), table,
         checkpoint or f"{root}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return bucketed.read(spark, table, activity.DAILY_COUNTS_SCHEMA)
+    return activity.daily_event_counts_table(spark, table)
 
 
 def ingest_app_events(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Clean app-event table (and quarantine) written under ``out``."""
+    """Clean app-event table (and quarantine) kept under ``out``."""
     root = (out or scratch_path(spark, "ingest-events")).rstrip("/")
     return ingest.ingest_app_events(spark, source, f"{root}/app_events", f"{root}/app_events_quarantine")
 
 
 def ingest_transactions(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Transaction table (and quarantine) upserted under ``out``."""
+    """Current transactions after one more delivery to the table kept under ``out``."""
     root = (out or scratch_path(spark, "ingest-tx")).rstrip("/")
     return ingest.ingest_transactions(spark, source, f"{root}/transactions",
                                       f"{root}/transactions_quarantine")

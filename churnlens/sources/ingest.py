@@ -1,66 +1,77 @@
 """Batch ingestion of the raw activity logs.
 
-Both jobs read raw files under the declared schema (a missing or mistyped
-column stops the job before anything is written), send unusable rows to a
-quarantine table with a reason, and write the clean table so that re-running
-on the same input leaves it unchanged.
+Both jobs read raw files under the declared schema (a missing or mistyped column stops
+the job before anything is written), send unusable rows to a quarantine table with a
+reason, and store the rest as one more delivery. Loading the same input again leaves
+the rows of the tables unchanged. A load that broke off can be repeated under its own
+``delivery`` number; without one, a load takes the next number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from churnlens.sources import versioned
-from churnlens.sources.results import write_table
+from churnlens.sources.deliveries import DELIVERY, latest_rows, next_number, read_deliveries, write_delivery
+from churnlens.sources.schemas import declared_schema
 from churnlens.sources.tables import Source, read_table
 
+REASON = T.StructField("reason", T.StringType())
+EVENTS = T.StructType([*declared_schema("app_events").fields, T.StructField("event_date", T.DateType())])
+REJECTED_EVENTS = T.StructType([*declared_schema("app_events").fields, REASON])
+TRANSACTION_COLUMNS = ("id", "user_id", "date", "tx_date", "amount", "category", "status", "terminal_type")
+TRANSACTIONS = T.StructType([
+    {f.name: f for f in [*declared_schema("transactions").fields, T.StructField("tx_date", T.DateType())]}[name]
+    for name in TRANSACTION_COLUMNS])
+REJECTED_TRANSACTIONS = T.StructType([*declared_schema("transactions").fields, REASON])
 
-def _reason(checks: list[tuple[str, F.Column]]) -> F.Column:
-    return F.concat_ws(", ", *[F.when(cond, F.lit(label)) for label, cond in checks])
 
+def ingest_app_events(spark: SparkSession, source: Source, table: str, quarantine: str,
+                      delivery: int | None = None) -> DataFrame:
+    """Add new app events to ``table``, which holds one row per ``event_id`` in
+    partitions by event day; the days that a load does not touch are not read or written.
 
-def ingest_app_events(spark: SparkSession, source: Source, table: str, quarantine: str) -> DataFrame:
-    """Clean app events, one row per ``event_id``, partitioned by event day.
+    Rows without a user or a time go to ``quarantine`` with the reason."""
+    raw = read_table(spark, source, "app_events").select(*declared_schema("app_events").names)
+    stored, rejected = read_deliveries(spark, table, EVENTS), read_deliveries(spark, quarantine, REJECTED_EVENTS)
+    number = next_number(stored.select(DELIVERY).union(rejected.select(DELIVERY))) if delivery is None else delivery
+    no_user, no_time = F.col("user_id").isNull(), F.col("event_timestamp").isNull()
+    reason = F.concat_ws(", ", F.when(no_user, "null user_id"), F.when(no_time, "null event_timestamp"))
+    earlier = F.col(DELIVERY) != number
+    write_delivery(raw.where(no_user | no_time).withColumn("reason", reason)
+                   .join(rejected.where(earlier).select("event_id"), "event_id", "left_anti"), quarantine, number)
+    clean = raw.where(~(no_user | no_time)).withColumn("event_date", F.col("event_timestamp").cast("date"))
+    days = [row[0] for row in clean.select("event_date").distinct().collect()]
+    known = stored.where(earlier & F.col("event_date").isin(days)).select("event_id", "event_date")
+    new = clean.dropDuplicates(["event_id"]).join(known, ["event_id", "event_date"], "left_anti")
+    # Contiguous ranges of (day, id) per task: each day is written by one or a few
+    # tasks, and a busy day is still split by event id.
+    write_delivery(new.repartitionByRange("event_date", "event_id"), table, number, by=["event_date"])
+    return read_deliveries(spark, table, EVENTS).select(*EVENTS.names)
 
-    Rows without a user or a time go to ``quarantine`` with the reason. Both
-    outputs are replaced as a whole, so a rerun on the same input is idempotent."""
-    raw = read_table(spark, source, "app_events")
-    checks = [("null user_id", F.col("user_id").isNull()),
-              ("null event_timestamp", F.col("event_timestamp").isNull())]
-    bad = F.col("user_id").isNull() | F.col("event_timestamp").isNull()
-    write_table(raw.where(bad).withColumn("reason", _reason(checks)), quarantine)
-    clean = (raw.where(~bad).dropDuplicates(["event_id"])
-             .withColumn("event_date", F.col("event_timestamp").cast("date"))
-             # Contiguous ranges of (day, id) per task: each day is written by
-             # one or a few tasks, and a busy day is still split by event id.
-             .repartitionByRange("event_date", "event_id"))
-    write_table(clean, table, partition_by=["event_date"])
-    return spark.read.parquet(table).select(*raw.columns, F.col("event_date").cast("date"))
 
+def ingest_transactions(spark: SparkSession, source: Source, table: str, quarantine: str,
+                        delivery: int | None = None) -> DataFrame:
+    """Add a delivery of dated transactions to ``table`` and return the current rows: of
+    each ``id``, the row delivered last. Undated rows go to ``quarantine`` with the reason.
 
-TRANSACTION_COLUMNS = ("id", "user_id", "date", "tx_date", "amount", "category", "status",
-                       "terminal_type")
+    ``current_transactions`` and ``rejected_transactions`` read the tables later."""
+    raw = read_table(spark, source, "transactions").select(*declared_schema("transactions").names)
+    if delivery is None:
+        delivery = next_number(read_deliveries(spark, table, TRANSACTIONS).select(DELIVERY).union(
+            read_deliveries(spark, quarantine, REJECTED_TRANSACTIONS).select(DELIVERY)))
+    undated = F.col("date").isNull()
+    write_delivery(raw.where(undated).withColumn("reason", F.lit("null date")), quarantine, delivery)
+    dated = (raw.where(~undated).withColumn("date", F.col("date").cast("timestamp_ntz"))
+             .withColumn("tx_date", F.col("date").cast("date")))
+    write_delivery(dated.select(*TRANSACTION_COLUMNS), table, delivery)
+    return current_transactions(spark, table)
 
 
-def ingest_transactions(spark: SparkSession, source: Source, table: str, quarantine: str) -> DataFrame:
-    """Upsert dated transactions into ``table`` (a versioned table keyed by
-    ``id``); undated rows go to ``quarantine``, a table of the same kind that keeps
-    the rows of earlier deliveries, with the reason.
+def current_transactions(spark: SparkSession, table: str) -> DataFrame:
+    return latest_rows(read_deliveries(spark, table, TRANSACTIONS), "id")
 
-    A later delivery of an ``id`` replaces the stored row; loading the same
-    input again rewrites identical rows, so the table does not change."""
-    raw = read_table(spark, source, "transactions")
-    bad = F.col("date").isNull()
-    rejected = raw.where(bad).withColumn("reason", F.lit("null date")).dropDuplicates(["id"])
-    versioned.upsert(spark, quarantine, rejected, ["id"])
-    rows = (raw.where(~bad).withColumn("date", F.col("date").cast("timestamp_ntz"))
-            .withColumn("tx_date", F.col("date").cast("date"))
-            .select(*TRANSACTION_COLUMNS))
-    # One row per id within a delivery (ids are unique upstream; if not, the
-    # largest row wins, deterministically).
-    latest = (rows.groupBy("id").agg(F.max(F.struct(*[c for c in TRANSACTION_COLUMNS if c != "id"]))
-                                     .alias("_r"))
-              .select("id", "_r.*").select(*TRANSACTION_COLUMNS))
-    versioned.upsert(spark, table, latest, ["id"])
-    return versioned.read_latest(spark, table)
+
+def rejected_transactions(spark: SparkSession, quarantine: str) -> DataFrame:
+    return latest_rows(read_deliveries(spark, quarantine, REJECTED_TRANSACTIONS), "id")

@@ -1,19 +1,20 @@
 """Streaming versions of the activity jobs.
 
-Both read the logs as unbounded file streams with declared schemas and keep
-their progress and state in a checkpoint folder, so a stopped query resumes
-where it left off without losing or repeating input. Each micro-batch upserts
-its changed keys into a hash-bucketed Parquet table, rewriting only the
-buckets it touches; a replayed batch gives the same rows.
+Both read the logs as unbounded file streams with declared schemas and keep their
+progress in a checkpoint folder, so a stopped query resumes where it left off without
+losing or repeating input. The streams hold no state of their own: each micro-batch is
+reduced and stored as one numbered delivery, and a batch that is replayed after a crash
+replaces what it wrote before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.sources import bucketed
+from churnlens.sources.deliveries import read_deliveries, replace_partitions, write_delivery
 from churnlens.sources.schemas import declared_schema
 
 
@@ -31,71 +32,74 @@ def read_log_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-LAST_ACTIVITY_SCHEMA = "user_id bigint, last_evt date, last_tx date, last_active date"
+DAYS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("last_evt", T.DateType()),
+                     T.StructField("last_tx", T.DateType())])
 
 
-def last_activity_updates(events: DataFrame, tx: DataFrame) -> DataFrame:
-    """Running per-user maxima of both logs (a stateful streaming aggregate)."""
-    ev = events.select("user_id", F.col("event_timestamp").cast("date").alias("evt_day"),
-                       F.lit(None).cast("date").alias("tx_day"))
-    tr = tx.select("user_id", F.lit(None).cast("date").alias("evt_day"),
-                   F.col("date").cast("date").alias("tx_day"))
-    return (ev.unionByName(tr).where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(F.max("evt_day").alias("last_evt"),
-                                    F.max("tx_day").alias("last_tx")))
+def last_days(activity: DataFrame) -> DataFrame:
+    """Latest event and transaction day of each user."""
+    return activity.groupBy("user_id").agg(F.max("last_evt").alias("last_evt"), F.max("last_tx").alias("last_tx"))
+
+
+def last_activity_table(spark: SparkSession, table: str) -> DataFrame:
+    """``user_id, last_evt, last_tx, last_active`` from everything stored so far."""
+    return last_days(read_deliveries(spark, table, DAYS)).withColumn("last_active", F.greatest("last_evt", "last_tx"))
 
 
 def start_last_activity(spark: SparkSession, events_path: str, tx_path: str, table: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` (keyed by ``user_id``) equal to the last-activity days of
-    everything read so far from both logs."""
-    updates = last_activity_updates(
-        read_log_stream(spark, events_path, "app_events", max_files_per_trigger),
-        read_log_stream(spark, tx_path, "transactions", max_files_per_trigger))
+    """Keep the last-activity days of everything read so far from both logs in ``table``.
+
+    A batch stores one row for each user it saw; ``last_activity_table`` reads the result."""
+    events = read_log_stream(spark, events_path, "app_events", max_files_per_trigger)
+    tx = read_log_stream(spark, tx_path, "transactions", max_files_per_trigger)
+    none = F.lit(None).cast("date")
+    both = events.select("user_id", F.col("event_timestamp").cast("date").alias("last_evt"), none.alias("last_tx")) \
+        .unionByName(tx.select("user_id", none.alias("last_evt"), F.col("date").cast("date").alias("last_tx")))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_delivery(last_days(batch), table, batch_id)
+
+    return _start(both.where("user_id is not null"), store, checkpoint, available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("last_active", F.greatest("last_evt", "last_tx")) \
-            .select("user_id", "last_evt", "last_tx", "last_active")
-        bucketed.upsert(batch.sparkSession, table, rows, ["user_id"])
 
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+COUNTS = "event_type string, events bigint, event_date date"
 
 
-DAILY_COUNTS_SCHEMA = "event_date date, event_type string, events bigint"
+def daily_event_counts_table(spark: SparkSession, table: str) -> DataFrame:
+    """``event_date, event_type, events`` from everything stored so far."""
+    spark.createDataFrame([], COUNTS).write.mode("ignore").partitionBy("event_date").parquet(f"{table}/counts")
+    return spark.read.schema(COUNTS).parquet(f"{table}/counts").select("event_date", "event_type", "events")
+
+
+def store_event_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store the event ids of a batch by day and count anew the days that it touches."""
+    spark, ids = batch.sparkSession, f"{table}/ids"
+    fresh = batch.distinct().persist()
+    try:
+        days = [row[0] for row in fresh.select("event_date").distinct().collect()]
+        # Few files a day; a day too large for one task is split.
+        write_delivery(fresh.hint("rebalance", F.col("event_date")), ids, batch_id, by=["event_date"])
+    finally:
+        fresh.unpersist()
+    counts = (read_deliveries(spark, ids, fresh.schema).where(F.col("event_date").isin(days))
+              .groupBy("event_date", "event_type").agg(F.count_distinct("event_id").alias("events")))
+    replace_partitions(counts.repartition("event_date"), f"{table}/counts", ["event_date"])
 
 
 def start_daily_event_counts(spark: SparkSession, events_path: str, table: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` (keyed by day and event type) equal to the distinct event
-    counts of everything read so far, however late or often an event arrives.
-
-    The stream itself holds no state. Each micro-batch appends its event ids to
-    ``<table>/seen``, partitioned by event day, and recounts only the days it touches.
-    A replayed batch appends ids that are there already, which distinct counts ignore."""
+    """Keep the distinct event counts by day and event type of everything read so far in
+    ``table``, however late or often an event arrives; ``daily_event_counts_table`` reads
+    them."""
     events = (read_log_stream(spark, events_path, "app_events", max_files_per_trigger)
               .where(F.col("event_timestamp").isNotNull())
               .select("event_id", "event_type", F.col("event_timestamp").cast("date").alias("event_date")))
-    seen = f"{table.rstrip('/')}/seen"
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().persist()
-        try:
-            days = [row[0] for row in fresh.select("event_date").distinct().collect()]
-            if not days:
-                return
-            # Few files a day; a day too large for one task is split.
-            fresh.hint("rebalance", F.col("event_date")).write.mode("append").partitionBy("event_date").parquet(seen)
-        finally:
-            fresh.unpersist()
-        counts = (batch.sparkSession.read.schema(fresh.schema).parquet(seen).where(F.col("event_date").isin(days))
-                  .groupBy("event_date", "event_type").agg(F.count_distinct("event_id").alias("events")))
-        bucketed.upsert(batch.sparkSession, table, counts, ["event_date", "event_type"])
-
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(recount)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(events, lambda batch, batch_id: store_event_batch(batch, batch_id, table), checkpoint, available_now)
+
+
+def _start(rows: DataFrame, store, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

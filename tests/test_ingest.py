@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.sources import ingest, versioned
+from churnlens.sources import ingest
+from churnlens.sources.schemas import declared_schema
 from churnlens.sources.tables import SchemaError, read_table
 from tests.conftest import rows_of, same_rows, scale_dir
 
@@ -48,7 +49,20 @@ def test_transactions_upsert_replaces_by_id(spark):
     assert got[3].amount is None and got[3].category == "" and got[3].tx_date == dt.date(2026, 5, 1)
     again = ingest.ingest_transactions(spark, d2, f"{out}/t", f"{out}/q")
     assert same_rows(rows_of(after2.toPandas()), rows_of(again.toPandas())) is None
-    assert len(versioned.committed_versions(spark, f"{out}/t")) == 3
+    earlier = ingest.ingest_transactions(spark, d1, f"{out}/t", f"{out}/q", delivery=0)
+    assert same_rows(rows_of(earlier.toPandas()), rows_of(again.toPandas())) is None
+
+
+def test_new_events_join_the_days_that_are_stored(spark):
+    out, day = tempfile.mkdtemp(prefix="ingest-days-"), dt.datetime(2026, 5, 1, 10)
+    schema = declared_schema("app_events")
+    for ids in ((1, 2), (2, 3), (4,), (4,)):
+        load = tempfile.mkdtemp(prefix="load-")
+        spark.createDataFrame([(i, None if i == 4 else 7, day + dt.timedelta(i // 3), "tap", "ok", None, None, day)
+                               for i in ids], schema).write.parquet(f"{load}/app_events.parquet")
+        found = ingest.ingest_app_events(spark, load, f"{out}/t", f"{out}/q")
+    assert sorted((r.event_id, r.event_date.day) for r in found.collect()) == [(1, 1), (2, 1), (3, 2)]
+    assert [r.reason for r in spark.read.parquet(f"{out}/q").collect()] == ["null user_id"]
 
 
 def test_rejected_transactions_of_earlier_deliveries_stay(spark):
@@ -60,7 +74,7 @@ def test_rejected_transactions_of_earlier_deliveries_stay(spark):
         spark.createDataFrame([(number, 1, None, None, None, None, None)], schema).write.parquet(
             f"{load}/transactions.parquet")
         ingest.ingest_transactions(spark, load, f"{out}/t", f"{out}/q")
-    assert sorted(r.id for r in versioned.read_latest(spark, f"{out}/q").collect()) == [7, 8]
+    assert sorted(r.id for r in ingest.rejected_transactions(spark, f"{out}/q").collect()) == [7, 8]
 
 
 def test_schema_is_enforced(spark):

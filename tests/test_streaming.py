@@ -1,14 +1,14 @@
 """Streaming jobs: whatever the batching, and across a stop and restart, the
 final tables equal the batch results."""
 
-import os
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import labels
-from churnlens.sources import bucketed, versioned
+from churnlens.sources import deliveries
 from churnlens.streaming import activity
 from tests.conftest import same_rows, rows_of, scale_dir
 
@@ -43,7 +43,7 @@ def test_last_activity_stream_with_restart(spark, source):
     # Restart from the checkpoint and finish.
     q = activity.start_last_activity(spark, ev_path, tx_path, table, ck, max_files_per_trigger=2)
     q.awaitTermination()
-    got = bucketed.read(spark, table)
+    got = activity.last_activity_table(spark, table)
     ev = spark.read.parquet(f"{source}/app_events.parquet")
     tr = spark.read.parquet(f"{source}/transactions.parquet")
     want = labels.last_activity(ev, tr)
@@ -64,7 +64,7 @@ def test_daily_event_counts_count_each_event_once(spark, source):
     q = activity.start_daily_event_counts(spark, path, f"{work}/table", f"{work}/ck",
                                           max_files_per_trigger=1)
     q.awaitTermination()
-    got = bucketed.read(spark, f"{work}/table")
+    got = activity.daily_event_counts_table(spark, f"{work}/table")
     ev = spark.read.parquet(f"{source}/app_events.parquet").where("event_timestamp is not null")
     want = ev.groupBy(F.col("event_timestamp").cast("date").alias("event_date"), "event_type") \
         .agg(F.count_distinct("event_id").alias("events"))
@@ -72,41 +72,36 @@ def test_daily_event_counts_count_each_event_once(spark, source):
     assert msg is None, msg
 
 
-def test_upsert_null_key_parts(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="versioned-"), "t")
-    schema = "k1 date, k2 string, v bigint"
-    import datetime as dt
-    d = dt.date(2026, 1, 1)
-    versioned.upsert(spark, root, spark.createDataFrame([(d, None, 1), (d, "a", 1)], schema), ["k1", "k2"])
-    versioned.upsert(spark, root, spark.createDataFrame([(d, None, 5)], schema), ["k1", "k2"])
-    got = sorted((r.k2 or "", r.v) for r in versioned.read_latest(spark, root).collect())
-    assert got == [("", 5), ("a", 1)]
-
-
-def test_bucketed_upsert_touches_only_changed_buckets(spark):
-    import datetime as dt
-    root = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
-    schema = "k1 date, k2 string, v bigint"
-    d = dt.date(2026, 1, 1)
-    bucketed.upsert(spark, root, spark.createDataFrame([(d, None, 1), (d, "a", 1), (d, "b", 2)], schema),
-                    ["k1", "k2"], buckets=8)
-    bucketed.upsert(spark, root, spark.createDataFrame([(d, None, 5)], schema), ["k1", "k2"], buckets=8)
-    bucketed.upsert(spark, root, spark.createDataFrame([(d, None, 5)], schema), ["k1", "k2"], buckets=8)
-    got = sorted((r.k2 or "", r.v) for r in bucketed.read(spark, root).collect())
-    assert got == [("", 5), ("a", 1), ("b", 2)]
-    assert not [n for n in os.listdir(os.path.dirname(root)) if "staging" in n]
-
-
-def test_a_crash_before_the_commit_loses_nothing(spark, monkeypatch):
-    root = os.path.join(tempfile.mkdtemp(prefix="bucketed-"), "t")
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k bigint, v bigint")
-    bucketed.upsert(spark, root, rows((1, 1), (2, 2), (3, 3)), ["k"], buckets=2)
+def test_a_replayed_batch_replaces_what_it_wrote(spark):
+    table, day = f"{tempfile.mkdtemp(prefix='replay-')}/t", dt.date(2026, 1, 1)
+    rows = lambda *ids: spark.createDataFrame([(i, None if i % 2 else "tap", day) for i in ids],
+                                              "event_id bigint, event_type string, event_date date")
+    for number, batch in ((0, rows(1, 2, 3)), (1, rows(3, 4, 4)), (1, rows(3, 4, 4)), (2, rows())):
+        activity.store_event_batch(batch, number, table)
+    found = activity.daily_event_counts_table(spark, table).collect()
+    assert sorted((r.event_type or "", r.events) for r in found) == [("", 2), ("tap", 2)]
+
+
+def test_a_batch_that_broke_off_loses_nothing(spark, monkeypatch):
+    """The counts are written after the ids; a crash in between is mended by the replay."""
+    table = f"{tempfile.mkdtemp(prefix='crash-')}/t"
+    rows = lambda *ids: spark.createDataFrame([(i, "tap", dt.date(2026, 1, 1 + i % 2)) for i in ids],
+                                              "event_id bigint, event_type string, event_date date")
+    activity.store_event_batch(rows(1, 2), 0, table)
     with monkeypatch.context() as broken:
         def crash(*_):
-            raise OSError("stopped before the rename")
-        broken.setattr(bucketed, "commit", crash)
+            raise OSError("stopped")
+        broken.setattr(activity, "replace_partitions", crash)
         with pytest.raises(OSError):
-            bucketed.upsert(spark, root, rows((2, 20)), ["k"], buckets=2)
-    assert sorted(map(tuple, bucketed.read(spark, root).collect())) == [(1, 1), (2, 2), (3, 3)]
-    bucketed.upsert(spark, root, rows((2, 20)), ["k"], buckets=2)
-    assert sorted(map(tuple, bucketed.read(spark, root).collect())) == [(1, 1), (2, 20), (3, 3)]
+            activity.store_event_batch(rows(3), 1, table)
+    counts = lambda: sorted(r.events for r in activity.daily_event_counts_table(spark, table).collect())
+    assert counts() == [1, 1]
+    activity.store_event_batch(rows(3), 1, table)
+    assert counts() == [1, 2]
+
+
+def test_tables_without_deliveries_are_empty(spark):
+    root = tempfile.mkdtemp(prefix="none-")
+    assert activity.last_activity_table(spark, f"{root}/a").count() == 0
+    assert activity.daily_event_counts_table(spark, f"{root}/b").count() == 0
+    assert deliveries.next_number(deliveries.read_deliveries(spark, f"{root}/a", activity.DAYS)) == 0
