@@ -1,7 +1,7 @@
 """Phrases whose words occur together far more often than apart.
 
-Every task counts the phrases of its texts and stores them, sorted, as a weighted acyclic
-automaton: a path spells a phrase, and each step carries the number of its occurrences.
+The phrases of each shard of the texts are counted and stored, sorted, as weighted acyclic
+automata: a path spells a phrase, and each step carries the number of its occurrences.
 States with equal continuations are stored once. Automata are united by ranges of first
 words, adding their counts, and keep the frequent phrases only. The parts of a phrase are
 then looked up by running them through the automaton of their own range.
@@ -12,7 +12,6 @@ only at those whose shorter parts are, so that automata hold little else."""
 from __future__ import annotations
 
 import heapq
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -31,14 +30,17 @@ from churnlens.session import materialize, ship_package
 LONGEST = 4
 PORTION = 1 << 21
 PHRASES = 1 << 18
+# Hashes that a task adds up before it sends them, and their last bits, which are not
+# needed to tell rare phrases from frequent ones.
+HASHES = 1 << 22
+SPARED_BITS = 24
+# Parts of the texts whose phrases are counted apart and then united.
+SHARDS = 4
 BREAK = b"\xff"
 
 _LETTERS, _ENDS = bytes(range(0x41, 0x5B)), b".,;:!?\n\v\f\r"
 _TRANSLATION = bytes.maketrans(_LETTERS + b"\t" + _ENDS, _LETTERS.lower() + b" " + BREAK * len(_ENDS))
 _AUTOMATON = "words array<binary>, ends array<int>, labels array<int>, counts array<bigint>, targets array<int>"
-_ARROW = pa.schema([
-    ("lang", pa.string()), ("part", pa.int32()), ("words", pa.list_(pa.binary())), ("ends", pa.list_(pa.int32())),
-    ("labels", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64())), ("targets", pa.list_(pa.int32()))])
 
 
 class CountAutomaton:
@@ -155,17 +157,27 @@ def _runs(lang: str, hashes: np.ndarray, frequent: list[HashFilter]) -> Iterator
 
 def _frequent(docs: DataFrame, least: int, shorter: list[HashFilter]) -> HashFilter:
     """The runs of one word more than ``shorter`` knows that occur ``least`` times or more."""
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        runs, times = np.unique(np.concatenate(held), return_counts=True)
+        for start in range(0, len(runs), PHRASES):
+            yield pa.RecordBatch.from_arrays([pa.array(runs[start:start + PHRASES].view(np.int64)),
+                                              pa.array(times[start:start + PHRASES])], names=["hash", "n"])
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for lang, text in _portions(batches):
             *_, (runs, inside) = _runs(lang, hashed_words(text)[2], shorter)
-            runs = np.sort(runs[inside])
-            first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
-            yield pa.RecordBatch.from_arrays([pa.array(runs[first].view(np.int64)), pa.array(np.diff(np.append(first, len(runs))))],
-                                             names=["hash", "n"])
+            held.append(runs[inside] >> np.uint64(SPARED_BITS))
+            size += len(held[-1])
+            if size > HASHES:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
 
     # Tasks send few equal hashes, so these are added up only after they are dealt out.
     found = map_batches(docs, task, "hash bigint, n bigint").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
-    return HashFilter(found.where(F.col("n") >= least), "hash")
+    return HashFilter(found.where(F.col("n") >= least).select(F.shiftleft("hash", SPARED_BITS).alias("hash")), "hash")
 
 
 def _part(word: bytes, parts: int) -> int:
@@ -174,20 +186,18 @@ def _part(word: bytes, parts: int) -> int:
 
 
 def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFrame:
-    """Automata of the frequent phrases, by language and range."""
+    """Automata of the frequent phrases, by language, range and shard of the texts."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sorted hashes of the phrases met so far, and where each phrase and its count stand.
         known, number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        phrases, total = [], np.zeros(0, np.int64)
+        langs, phrases, total = [], [], np.zeros(0, np.int64)
 
-        def automata() -> Iterator[pa.RecordBatch]:
-            ranges = defaultdict(list)
-            for (lang, phrase), count in zip(phrases, total.tolist()):
-                spelled = tuple(phrase.split())
-                ranges[lang, _part(spelled[0], parts)].append((spelled, count))
-            for (lang, part), own in ranges.items():
-                row = {"lang": lang, "part": part} | CountAutomaton.build(sorted(own)).columns()
-                yield pa.RecordBatch.from_pylist([row], schema=_ARROW)
+        def counts() -> pa.RecordBatch:
+            spelled = [phrase.split() for phrase in phrases]
+            return pa.RecordBatch.from_arrays([
+                pa.array(langs, pa.string()), pa.array([_part(words[0], parts) for words in spelled], pa.int32()),
+                pa.array([b" ".join(words) for words in spelled], pa.binary()), pa.array(total)],
+                names=["lang", "part", "phrase", "n"])
 
         for lang, text in _portions(batches):
             starts, ends, hashes = hashed_words(text)
@@ -202,22 +212,31 @@ def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFra
                 known = np.insert(known, place[~old], values[~old])
                 number = np.insert(number, place[~old], np.arange(len(phrases), len(phrases) + len(fresh)))
                 total = np.append(total, times[~old])
-                phrases += [(lang, text[a:b]) for a, b in zip(starts[fresh].tolist(), ends[fresh + length - 1].tolist())]
+                langs += [lang] * len(fresh)
+                phrases += [text[a:b] for a, b in zip(starts[fresh].tolist(), ends[fresh + length - 1].tolist())]
             if len(phrases) > PHRASES:
-                yield from automata()
-                known, number, phrases, total = known[:0], number[:0], [], total[:0]
-        yield from automata()
+                yield counts()
+                known, number, langs, phrases, total = known[:0], number[:0], [], [], total[:0]
+        yield counts()
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        found = CountAutomaton.build(sorted((tuple(phrase.split(b" ")), n) for phrase, n in zip(rows["phrase"], rows["n"])))
+        return pd.DataFrame([{"lang": rows["lang"].iloc[0], "part": rows["part"].iloc[0]} | found.columns()])
 
-    return materialize(map_batches(docs, task, f"lang string, part int, {_AUTOMATON}")
-                       .withColumn("task", F.spark_partition_id()), "phrase-automata")
+    # Dealt out by range and shard once, for the sums as for the automata.
+    return (map_batches(docs, task, "lang string, part int, phrase binary, n bigint")
+            .withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(SHARDS)))
+            .repartition("lang", "part", "shard")
+            .groupBy("lang", "part", "shard", "phrase").agg(F.sum("n").alias("n"))
+            .groupBy("lang", "part", "shard").applyInPandas(build, f"lang string, part int, {_AUTOMATON}"))
 
 
-def _united(automata: DataFrame, least: int, *keys: str) -> DataFrame:
+def _united(automata: DataFrame, least: int) -> DataFrame:
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         found = CountAutomaton.union([CountAutomaton.of(row) for row in rows.itertuples()], least)
         return pd.DataFrame([{"lang": rows["lang"].iloc[0], "part": rows["part"].iloc[0]} | found.columns()])
 
-    return automata.groupBy("lang", "part", *keys).applyInPandas(unite, f"lang string, part int, {_AUTOMATON}")
+    return automata.groupBy("lang", "part").applyInPandas(unite, f"lang string, part int, {_AUTOMATON}")
 
 
 def phrase_parts(automata: DataFrame, parts: int) -> DataFrame:
@@ -265,11 +284,7 @@ def mine_phrases(docs: DataFrame, least: int = 30, inside: int = 80, best: int =
     frequent = []
     for _ in range(LONGEST):
         frequent.append(_frequent(texts, least, frequent))
-    automata = _counted(texts, frequent, parts)
-    # Two steps, so that no task unites the automata of all others.
-    groups = F.lit(math.isqrt(automata.agg(F.coalesce(F.max("task"), F.lit(0))).head()[0]) + 1)
-    merged = _united(automata.withColumn("group", F.pmod("task", groups)), 1, "group")
-    merged = materialize(_united(merged, least), "phrase-counts")
+    merged = materialize(_united(_counted(texts, frequent, parts), least), "phrase-counts")
 
     cuts = phrase_parts(merged, parts)
     score = F.expr("cast(a as decimal(20, 0)) * 2000000 div cast(l + r as decimal(20, 0))")
