@@ -29,7 +29,8 @@ from churnlens.session import materialize, ship_package
 
 LONGEST = 4
 PORTION = 1 << 21
-PHRASES = 1 << 18
+PHRASES = 1 << 20
+ROWS = 1 << 16
 # Hashes that a task adds up before it sends them, and their last bits, which are not
 # needed to tell rare phrases from frequent ones.
 HASHES = 1 << 22
@@ -159,9 +160,9 @@ def _frequent(docs: DataFrame, least: int, shorter: list[HashFilter]) -> HashFil
     """The runs of one word more than ``shorter`` knows that occur ``least`` times or more."""
     def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         runs, times = np.unique(np.concatenate(held), return_counts=True)
-        for start in range(0, len(runs), PHRASES):
-            yield pa.RecordBatch.from_arrays([pa.array(runs[start:start + PHRASES].view(np.int64)),
-                                              pa.array(times[start:start + PHRASES])], names=["hash", "n"])
+        for start in range(0, len(runs), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(runs[start:start + ROWS].view(np.int64)),
+                                              pa.array(times[start:start + ROWS])], names=["hash", "n"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -192,12 +193,14 @@ def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFra
         known, number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         langs, phrases, total = [], [], np.zeros(0, np.int64)
 
-        def counts() -> pa.RecordBatch:
-            spelled = [phrase.split() for phrase in phrases]
-            return pa.RecordBatch.from_arrays([
-                pa.array(langs, pa.string()), pa.array([_part(words[0], parts) for words in spelled], pa.int32()),
-                pa.array([b" ".join(words) for words in spelled], pa.binary()), pa.array(total)],
-                names=["lang", "part", "phrase", "n"])
+        def counts() -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(phrases), ROWS):
+                rows = slice(start, start + ROWS)
+                spelled = [phrase.split() for phrase in phrases[rows]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(langs[rows], pa.string()), pa.array([_part(words[0], parts) for words in spelled], pa.int32()),
+                    pa.array([b" ".join(words) for words in spelled], pa.binary()), pa.array(total[rows])],
+                    names=["lang", "part", "phrase", "n"])
 
         for lang, text in _portions(batches):
             starts, ends, hashes = hashed_words(text)
@@ -215,9 +218,9 @@ def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFra
                 langs += [lang] * len(fresh)
                 phrases += [text[a:b] for a, b in zip(starts[fresh].tolist(), ends[fresh + length - 1].tolist())]
             if len(phrases) > PHRASES:
-                yield counts()
+                yield from counts()
                 known, number, langs, phrases, total = known[:0], number[:0], [], [], total[:0]
-        yield counts()
+        yield from counts()
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         found = CountAutomaton.build(sorted((tuple(phrase.split(b" ")), n) for phrase, n in zip(rows["phrase"], rows["n"])))
