@@ -12,7 +12,7 @@ from churnlens.llm import (decontaminate, fertility, language_model, lexical_sea
                            phrases, quality, secret_scan, simhash, toxicity, url_filter)
 from churnlens.llm.texts import fold_of, read_table
 
-HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow",
+HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
               "com/de/": "block"}
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
