@@ -56,3 +56,10 @@ def test_fanout_guard_adds_no_shuffle_or_sort(spark, folder):
     assert guarded.count("Window [") == 1
     assert guarded.count("Exchange hashpartitioning") == plain.count("Exchange hashpartitioning")
     assert guarded.count("Sort [") == plain.count("Sort [")
+
+
+def test_fanout_check_finds_the_snapshot_users_once(spark, folder):
+    plan = plan_of(churn_data.lookup_fanout_check(spark, folder))
+    assert plan.count("/app_events.parquet") == 1
+    # A set number of partitions is not merged at run time.
+    assert "REPARTITION_BY_NUM" in plan
