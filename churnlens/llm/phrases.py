@@ -226,6 +226,8 @@ def _counted(docs: DataFrame, frequent: list[HashFilter], parts: int) -> DataFra
         found = CountAutomaton.build(sorted((tuple(phrase.split(b" ")), n) for phrase, n in zip(rows["phrase"], rows["n"])))
         return pd.DataFrame([{"lang": rows["lang"].iloc[0], "part": rows["part"].iloc[0]} | found.columns()])
 
+    # Every task sends most of the phrases again, so there are no more tasks than run at once.
+    docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     # Dealt out by range and shard once, for the sums as for the automata.
     return (map_batches(docs, task, "lang string, part int, phrase binary, n bigint")
             .withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(SHARDS)))

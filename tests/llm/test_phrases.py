@@ -65,6 +65,15 @@ def test_many_small_automata_give_the_same_counts(spark, monkeypatch):
     assert sorted(found) == sorted(plainly_mined(rows, 5, 2000))
 
 
+def test_phrases_are_not_sent_again_for_every_part_of_the_input(spark, monkeypatch):
+    sent, map_batches = [], phrases.map_batches
+    monkeypatch.setattr(phrases, "map_batches", lambda *args: sent.append(map_batches(*args)) or sent[-1])
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("en", "red wine")] * (12 * cores), "lang string, text string").repartition(4 * cores)
+    mine_phrases(docs, least=5)
+    assert 3 <= next(df for df in sent if "phrase" in df.columns).count() <= 3 * cores
+
+
 def test_no_documents_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
