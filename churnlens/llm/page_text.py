@@ -1,22 +1,24 @@
-"""Main text of web pages: marked-up regions and differencing of near pages.
+"""Main text of web pages: differencing of near pages, and marked-up regions.
 
 A page is read into lines, one per block element. Regions that the markup names as
 something else than the article (menus, adverts, forms, comments and so on) are left
-out, and an ``article`` or ``main`` element is taken as it is. Where a page has no
-such element, its remaining lines are compared with the page of the same host whose
-URL path is nearest: both are aligned by their longest common subsequence of lines,
-and lines that the two share are site furniture and are deleted."""
+out. Every page is then compared with the page of the same host whose URL path is
+nearest: both are aligned by their longest common subsequence of lines, and lines that
+the two share are site furniture and are deleted. Last, the markup is a check on this:
+articles of one site may share lines too, so an ``article`` or ``main`` element keeps all
+its lines, and those that are shared are only counted."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.texts import column_bytes, map_batches
@@ -36,6 +38,11 @@ NOT_MAIN = frozenset("ad ads adbox advert advertisement adverts banner breadcrum
 PLACES = frozenset("area bar block bottom box container content inner left list main outer page panel right section site "
                    "slot top wrap wrapper".split())
 TABLE_BITS = 1 << 26
+# Pages in this order have their neighbours beside them.
+ORDER = ["certain", "host", "path", "link", "page_id"]
+# Pages that a task unpacks at once, and characters of text that it hands on at once.
+BATCH_PAGES = 256
+BATCH_CHARS = 1 << 22
 
 
 class Lines(HTMLParser):
@@ -185,67 +192,110 @@ def nearness(one: str, other: str) -> int:
     return next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few pages are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_PAGES):
+            yield batch.slice(start, BATCH_PAGES)
+
+
 def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages that arrive by range, in order of host and path. Each page is compared
-    with the nearer of its two neighbours, so only three pages are held at a time."""
-    names, kind = ["page_id", "url", "text"], None
+    """Texts of pages that arrive by range and in order. Each page is compared with the
+    nearer of its two neighbours, so only three pages are compared at a time."""
+    kind = None
 
-    def pages() -> Iterator[tuple]:
+    def pages() -> Iterator[dict]:
         nonlocal kind
-        for batch in batches:
-            kind = batch.schema.field(0).type
-            yield from zip(*(column.to_pylist() for column in batch.columns))
+        for batch in slices(batches):
+            kind = batch.schema.field("page_id").type
+            for page in batch.to_pylist():
+                yield page | {"lines": page["lines"].split("\n") if page["lines"] else []}
 
-    def text_of(before: tuple | None, page: tuple, after: tuple | None) -> str:
-        near = [p for p in (before, after) if p and p[2] == page[2] and p[5] == page[5]]
+    def text_of(before: dict | None, page: dict, after: dict | None) -> tuple[str, int]:
+        near = [p for p in (before, after) if p and all(p[name] == page[name] for name in ("part", "certain", "host"))]
         if not near:
-            return "\n".join(page[3])
-        partner = max(near, key=lambda p: nearness(p[1] or "", page[1] or ""))
-        return "\n".join(without(page[3], common_lines(page[3], partner[3])[0]))
+            return "\n".join(page["lines"]), 0
+        partner = max(near, key=lambda p: nearness(p["url"] or "", page["url"] or ""))
+        shared = common_lines(page["lines"], partner["lines"])[0]
+        return "\n".join(page["lines"] if page["certain"] else without(page["lines"], shared)), len(shared)
+
+    def packed() -> pa.RecordBatch:
+        ids, urls, texts, shared = zip(*done)
+        return pa.RecordBatch.from_arrays([pa.array(ids, kind), pa.array(urls, pa.string()), pa.array(texts, pa.string()),
+                                           pa.array(shared, pa.int64())], names=["page_id", "url", "text", "n_shared_lines"])
 
     before = page = None
+    done, size = [], 0
     for after in chain(pages(), [None]):
-        if page and page[4]:
-            yield pa.RecordBatch.from_arrays([pa.array([page[0]], kind), pa.array([page[1]], pa.string()),
-                                              pa.array([text_of(before, page, after)], pa.string())], names=names)
+        if page and page["own"]:
+            done.append((page["page_id"], page["url"], *text_of(before, page, after)))
+            size += len(done[-1][2])
+        if done and (after is None or size > BATCH_CHARS):
+            yield packed()
+            done, size = [], 0
         before, page = page, after
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every page. Missing and empty pages have an empty
-    text; pages without a URL are neighbours of each other; repeated rows are copies
-    and keep their lines; very long pages are read whole; extra columns are left out.
-
-    Pages with an article need no others and are not moved. The rest are dealt out in
-    ranges of host and path, so a host may hold any share of them; each range also gets the
-    pages next to its ends, so that the ranges make no difference."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [page_lines(html.decode("utf-8", "replace")) for html in column_bytes(batch, "html")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([lines for lines, _ in found], pa.list_(pa.string())),
-                 pa.array([certain or not lines for lines, certain in found])], names=["page_id", "url", "lines", "certain"])
+def place(values: Iterable) -> tuple:
+    """A key that sorts as Spark sorts the values, missing ones first."""
+    return tuple((value is not None, value) for value in values)
+
 
+def extract_text(pages: DataFrame) -> DataFrame:
+    """``page_id, url, text, n_shared_lines`` for every page; the last is the number of its
+    lines that the nearest page has too. Missing and empty pages have an empty text; pages
+    without a URL are neighbours of each other; repeated rows are copies and keep their
+    lines; very long pages are read whole; extra columns are left out.
+
+    Pages are dealt out in ranges of host and path, so a host may hold any share of them;
+    each range also gets the pages next to its ends, so that the ranges make no difference.
+    Pages with an article are compared with each other, and so are those without. The ends
+    of the ranges are found from the keys alone, so the texts move only once."""
+    spark = pages.sparkSession
     kind = pages.schema["page_id"].dataType.simpleString()
-    read = materialize(map_batches(pages.select("page_id", F.col("url").cast("string").alias("url"),
-                                                F.col("html").cast("string").alias("html")), task,
-                                   f"page_id {kind}, url string, lines array<string>, certain boolean"), "page-lines")
-    done = read.where("certain").select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-
-    url = F.coalesce(F.col("url"), F.lit(""))
-    keys = ["host", "path", "url", "page_id"]
-    rest = (read.where("not certain").withColumn("host", F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1)))
-            .withColumn("path", F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1)))
-    dealt = materialize(rest.repartitionByRange(*keys).withColumn("part", F.spark_partition_id()), "page-ranges")
-    row, order = F.struct("page_id", "url", "host", "lines", "path"), F.struct(*keys)
-    along = Window.orderBy("part")
-    parts = dealt.select("part").distinct().select("part", F.lag("part").over(along).alias("before"),
-                                                   F.lead("part").over(along).alias("after"))
-    ends = dealt.groupBy(F.col("part").alias("of")).agg(F.min_by(row, order).alias("first"), F.max_by(row, order).alias("last"))
-    beside = (parts.join(ends, F.col("before") == F.col("of")).select("part", F.col("last").alias("row"))
-              .unionByName(parts.join(ends, F.col("after") == F.col("of")).select("part", F.col("first").alias("row"))))
-    columns = ["page_id", "url", "host", "lines", "own", "part", "path"]
-    ordered = (dealt.withColumn("own", F.lit(True)).select(columns)
-               .unionByName(beside.select("part", "row.*", F.lit(False).alias("own")).select(columns))
-               .repartition("part").sortWithinPartitions("part", *keys).drop("path"))
-    return done.unionByName(map_batches(ordered, difference, f"page_id {kind}, url string, text string"))
+    link = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    read = pages.select("page_id", F.col("url").cast("string").alias("url"), link.alias("link"),
+                        F.lower(F.regexp_extract(link, r"://([^/?#]*)", 1)).alias("host"),
+                        F.regexp_extract(link, r"://[^/?#]*([^?#]*)", 1).alias("path"),
+                        F.col("html").cast("string").alias("html"))
+
+    def parsed(batch: pa.RecordBatch) -> Iterator[tuple[str, bool]]:
+        for html in column_bytes(batch, "html"):
+            lines, certain = page_lines(html.decode("utf-8", "replace"))
+            yield "\n".join(lines), certain or not lines
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([certain for _, certain in parsed(batch)], pa.bool_()),
+                                              *(batch.column(name) for name in ORDER[1:])], names=ORDER)
+
+    found = materialize(map_batches(read, keys, f"certain boolean, host string, path string, link string, page_id {kind}"),
+                        "page-keys")
+    key = F.struct(*ORDER)
+    ranges = (found.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *ORDER)
+              .groupBy(F.spark_partition_id().alias("part")).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+              .orderBy("part").collect())
+    firsts, lasts = [place(r["first"]) for r in ranges], [place(r["last"]) for r in ranges]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts, certain = zip(*parsed(batch))
+            rows, parts, own = [], [], []
+            for row, at in enumerate(zip(certain, *(batch.column(name).to_pylist() for name in ORDER[1:]))):
+                at = place(at)
+                part = bisect_left(lasts, at)
+                beside = [part - 1] * (at == firsts[part] and part > 0) + [part + 1] * (at == lasts[part] and part + 1 < len(lasts))
+                rows += [row] * (1 + len(beside))
+                parts += [part, *beside]
+                own += [True] + [False] * len(beside)
+            page = pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("page_id", "url", "link", "host", "path")),
+                                               pa.array(texts, pa.string()), pa.array(certain, pa.bool_())],
+                                              names=["page_id", "url", "link", "host", "path", "lines", "certain"])
+            page = page.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*page.columns, pa.array(parts, pa.int32()), pa.array(own, pa.bool_())],
+                                             names=[*page.schema.names, "part", "own"])
+
+    dealt = map_batches(read, deal, f"page_id {kind}, url string, link string, host string, path string, lines string, "
+                                    "certain boolean, part int, own boolean")
+    ordered = dealt.repartitionById(max(len(ranges), 1), "part").sortWithinPartitions("part", *ORDER).drop("path", "link")
+    return map_batches(ordered, difference, f"page_id {kind}, url string, text string, n_shared_lines bigint")

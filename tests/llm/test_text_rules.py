@@ -67,6 +67,17 @@ def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     assert found[3] == "Site name\nthird\nAll rights"
 
 
+def test_articles_are_compared_too_and_keep_shared_lines(spark):
+    rows = [(i, f"http://h{i % 2}.org/a/{i // 2}", f"<article><p>By our staff</p><p>text {i}</p><p>part {i % 2}</p></article>")
+            for i in range(20)] + [(20, "http://alone.org/a", "<article>By our staff</article>")]
+    for parts in (1, 7, 40):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        found = {r.page_id: (r.text, r.n_shared_lines) for r in page_text.extract_text(
+            spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert found == {i: (f"By our staff\ntext {i}\npart {i % 2}", 2) for i in range(20)} | {20: ("By our staff", 0)}
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+
+
 def test_longest_common_lines():
     rng = random.Random(5)
     for _ in range(300):
